@@ -11,6 +11,71 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.dates import iso_calendar_date, month_index
 from claimlake.plans.layers import bronze_claims
+from claimlake.sqlparts import BRONZE_CTE, iso_date_sql
+
+# DuckDB reference SQL stating what each job returns.
+_ROWS_BY_SQL = BRONZE_CTE + " SELECT {d}, count(customer_code) AS customer_count FROM bronze GROUP BY {d}"
+_DISTINCT_BY_SQL = (
+    BRONZE_CTE + " SELECT {d}, count(DISTINCT customer_code) AS customer_count FROM bronze GROUP BY {d}"
+)
+GOLD_AGE_GROUP_DISTRIBUTION_SQL = _ROWS_BY_SQL.format(d="age_group")
+GOLD_CHANNEL_DISTRIBUTION_SQL = _ROWS_BY_SQL.format(d="acquisition_channel")
+GOLD_CITY_DISTRIBUTION_SQL = _ROWS_BY_SQL.format(d="city")
+DISTINCT_CUSTOMERS_BY_AGE_GROUP_SQL = _DISTINCT_BY_SQL.format(d="age_group")
+DISTINCT_CUSTOMERS_BY_CHANNEL_SQL = _DISTINCT_BY_SQL.format(d="acquisition_channel")
+DISTINCT_CUSTOMERS_BY_CITY_SQL = _DISTINCT_BY_SQL.format(d="city")
+
+TOTAL_CUSTOMERS_SQL = (
+    BRONZE_CTE
+    + " SELECT count(DISTINCT customer_code) + max(CASE WHEN customer_code IS NULL THEN 1 ELSE 0 END)"
+    " AS total_customers FROM bronze"
+)
+
+MONTHLY_REVENUE_CUSTOMERS_SQL = f"""{BRONZE_CTE}, m AS (SELECT *, {iso_date_sql('sale_date')} AS d FROM bronze)
+SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+  CAST(sum(revenue_amt) AS BIGINT) AS total_revenue, count(customer_code) AS total_customers
+FROM m GROUP BY ALL"""
+
+_RATIO_SQL = """WITH monthly AS ({monthly}),
+c AS (SELECT
+  (SELECT total_customers FROM monthly WHERE year = {py} AND month = {pm}) AS previous_customers,
+  (SELECT total_customers FROM monthly WHERE year = {cy} AND month = {cm}) AS current_customers)
+SELECT {echo} previous_customers, current_customers,
+  CASE WHEN previous_customers <> 0 THEN current_customers / previous_customers * 100 END
+    AS customer_retention_rate
+FROM c"""
+
+RETENTION_RATE_FEB_MAR_2023_SQL = _RATIO_SQL.format(
+    monthly=MONTHLY_REVENUE_CUSTOMERS_SQL, py=2023, pm=2, cy=2023, cm=3, echo=""
+)
+RETENTION_RATE_BY_PERIOD_SQL = _RATIO_SQL.format(
+    monthly=MONTHLY_REVENUE_CUSTOMERS_SQL, py=2023, pm=2, cy=2023, cm=3,
+    echo="2023 AS previous_year, 2 AS previous_month, 2023 AS current_year, 3 AS current_month,",
+)
+
+_CUSTOMER_MONTHS_SQL = f"""{BRONZE_CTE}, cm AS (
+  SELECT DISTINCT customer_code, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month
+  FROM (SELECT customer_code, {iso_date_sql('sale_date')} AS d FROM bronze)
+  WHERE customer_code IS NOT NULL AND d IS NOT NULL)"""
+
+COHORT_RETENTION_RATE_SQL = f"""{_CUSTOMER_MONTHS_SQL},
+p AS (SELECT customer_code FROM cm WHERE year = 2023 AND month = 2),
+c AS (SELECT customer_code FROM cm WHERE year = 2023 AND month = 3),
+n AS (SELECT (SELECT count(*) FROM p) AS previous_customers,
+             (SELECT count(*) FROM p WHERE customer_code IN (SELECT customer_code FROM c)) AS retained_customers)
+SELECT previous_customers, retained_customers,
+  CASE WHEN previous_customers <> 0 THEN retained_customers / previous_customers * 100 END
+    AS customer_retention_rate
+FROM n"""
+
+MONTHLY_COHORT_RETENTION_SERIES_SQL = f"""{_CUSTOMER_MONTHS_SQL},
+x AS (SELECT a.year, a.month, a.customer_code,
+        EXISTS (SELECT 1 FROM cm b WHERE b.customer_code = a.customer_code
+                AND b.year * 12 + b.month = a.year * 12 + a.month + 1) AS returned
+      FROM cm a)
+SELECT year, month, count(*) AS customers, count(*) FILTER (WHERE returned) AS retained,
+  count(*) FILTER (WHERE returned) / count(*) * 100 AS retention_rate
+FROM x GROUP BY year, month"""
 
 
 def customer_rows_by(claims: DataFrame, dimension: str, distinct: bool = False) -> DataFrame:

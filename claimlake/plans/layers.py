@@ -36,6 +36,69 @@ from claimlake.schema import (
     SILVER_COLUMNS,
 )
 from claimlake.sources.tables import policy_sales
+from claimlake.sqlparts import BRONZE_CTE, BRONZE_SQL, DIGESTS_SQL, FLAT_SALE_SELECT_SQL
+
+# DuckDB reference SQL stating what each job returns.
+BRONZE_CLAIMS_SQL = BRONZE_SQL
+
+BRONZE_KEEP_EMPTY_SQL = f"""
+SELECT {FLAT_SALE_SELECT_SQL},
+  unnest(CASE WHEN claims IS NULL OR len(claims) = 0 THEN [NULL::INTEGER] ELSE claims END) AS claim_amount,
+  {DIGESTS_SQL}
+FROM policy_sales"""
+
+FLAT_SALES_HASHED_SQL = f"SELECT {FLAT_SALE_SELECT_SQL}, claims, {DIGESTS_SQL} FROM policy_sales"
+
+SILVER_CLAIMS_SQL = f"""{BRONZE_CTE},
+filled AS (
+  SELECT DISTINCT coalesce(sale_id, 0) AS sale_id, coalesce(sale_date, '') AS sale_date,
+    coalesce(final_premium_amt, 0) AS final_premium_amt, coalesce(sales_mode, '') AS sales_mode,
+    coalesce(revenue_id, 0) AS revenue_id, coalesce(revenue_date, '') AS revenue_date,
+    coalesce(revenue_amt, 0) AS revenue_amt, coalesce(customer_code, 0) AS customer_code,
+    coalesce(age, 0) AS age, coalesce(age_group, '') AS age_group, coalesce(city, '') AS city,
+    coalesce(acquisition_channel, '') AS acquisition_channel, coalesce(policy_id, '') AS policy_id,
+    coalesce(base_coverage_amt, 0) AS base_coverage_amt, coalesce(base_premium_amt, 0) AS base_premium_amt,
+    coalesce(date, '') AS date, coalesce(day, 0) AS day, coalesce(month, 0) AS month,
+    coalesce(year, 0) AS year, coalesce(day_type, '') AS day_type,
+    coalesce(claim_amount, 0) AS claim_amount,
+    coalesce(pan_number_encrypted, '') AS pan_number_encrypted,
+    coalesce(aadhaar_number_encrypted, '') AS aadhaar_number_encrypted,
+    strftime(current_date, '%d-%m-%Y') AS etl_date
+  FROM bronze)
+SELECT sale_id, sale_date, final_premium_amt, sales_mode, revenue_id, revenue_date, revenue_amt,
+  customer_code, regexp_replace(CAST(age AS VARCHAR), '[^a-zA-Z0-9 ]', ' ', 'g') AS age,
+  age_group, city, acquisition_channel, policy_id, base_coverage_amt, base_premium_amt, date, day,
+  month, year, day_type, claim_amount, pan_number_encrypted, aadhaar_number_encrypted, etl_date
+FROM filled"""
+
+_FIGURES_SQL = """SELECT policy_id, count(*) AS total_claims,
+  CAST(sum(claim_amount) AS BIGINT) AS total_claim_amount, avg(claim_amount) AS avg_claim_amount
+FROM {src} GROUP BY policy_id"""
+
+POLICY_CLAIM_KPIS_SQL = f"{BRONZE_CTE} {_FIGURES_SQL.format(src='bronze')}"
+
+POLICY_CLAIM_KPIS_SILVER_SQL = f"WITH silver AS ({SILVER_CLAIMS_SQL}) {_FIGURES_SQL.format(src='silver')}"
+
+_BRONZE_REST = """b.customer_code, b.age, b.age_group, b.city, b.acquisition_channel,
+  b.base_coverage_amt, b.base_premium_amt, b.date, b.day, b.month, b.year, b.day_type, b.sale_id,
+  b.sale_date, b.final_premium_amt, b.sales_mode, b.revenue_id, b.revenue_date, b.revenue_amt,
+  b.claim_amount, b.pan_number_encrypted, b.aadhaar_number_encrypted"""
+
+GOLD_CLAIM_POLICY_SQL = f"""{BRONZE_CTE}, k AS ({_FIGURES_SQL.format(src='bronze')})
+SELECT b.policy_id, {_BRONZE_REST}, k.total_claims, k.total_claim_amount, k.avg_claim_amount
+FROM bronze b LEFT JOIN k ON b.policy_id = k.policy_id"""
+
+GOLD_CLAIM_POLICY_NULL_GROUP_FILLED_SQL = f"""{BRONZE_CTE}, k AS ({_FIGURES_SQL.format(src='bronze')})
+SELECT b.policy_id, {_BRONZE_REST}, k.total_claims, k.total_claim_amount, k.avg_claim_amount
+FROM bronze b LEFT JOIN k ON b.policy_id IS NOT DISTINCT FROM k.policy_id"""
+
+GOLD_CLAIM_POLICY_SILVER_SQL = f"""WITH s AS ({SILVER_CLAIMS_SQL}), k AS ({_FIGURES_SQL.format(src='s')})
+SELECT s.policy_id, s.sale_id, s.sale_date, s.final_premium_amt, s.sales_mode, s.revenue_id,
+  s.revenue_date, s.revenue_amt, s.customer_code, s.age, s.age_group, s.city, s.acquisition_channel,
+  s.base_coverage_amt, s.base_premium_amt, s.date, s.day, s.month, s.year, s.day_type,
+  s.claim_amount, s.pan_number_encrypted, s.aadhaar_number_encrypted, s.etl_date,
+  k.total_claims, k.total_claim_amount, k.avg_claim_amount
+FROM s JOIN k ON s.policy_id = k.policy_id"""
 
 
 def flat_sales(raw: DataFrame) -> DataFrame:
