@@ -30,3 +30,27 @@ def root(request, data_dir):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, root, job, sql):
     assert_same(job(spark, root), duck(root), sql)
+
+
+from claimlake.plans import claims, quality
+
+MORE_CASES = [
+    (claims.city_age_group_matrix, claims.CITY_AGE_GROUP_MATRIX_SQL),
+    (claims.channel_city_age_rollup_report, claims.CHANNEL_CITY_AGE_ROLLUP_SQL),
+    (claims.top_policies_by_claim_amount, claims.TOP_POLICIES_BY_CLAIM_AMOUNT_SQL),
+    (claims.claim_amount_bands, claims.CLAIM_AMOUNT_BANDS_SQL),
+    (claims.claim_amount_outliers, claims.CLAIM_AMOUNT_OUTLIERS_SQL),
+    (quality.record_validation_report, quality.RECORD_VALIDATION_REPORT_SQL),
+    (quality.age_group_mismatches, quality.AGE_GROUP_MISMATCHES_SQL),
+    (quality.unknown_policy_sales, quality.UNKNOWN_POLICY_SALES_SQL),
+    (quality.premium_catalog_deviation, quality.PREMIUM_CATALOG_DEVIATION_SQL),
+    (quality.date_field_consistency, quality.DATE_FIELD_CONSISTENCY_SQL),
+    (quality.sales_outside_plan_window, quality.SALES_OUTSIDE_PLAN_WINDOW_SQL),
+    (quality.sale_date_layouts, quality.SALE_DATE_LAYOUTS_SQL),
+    (quality.sale_id_conflicts, quality.SALE_ID_CONFLICTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE_CASES, ids=[c[0].__name__ for c in MORE_CASES])
+def test_more_match_reference_sql(spark, root, job, sql):
+    assert_same(job(spark, root), duck(root), sql)
