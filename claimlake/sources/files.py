@@ -57,10 +57,14 @@ def _replace_file(spark: SparkSession, src: str, dst: str) -> None:
     jvm, conf, fs, src_p = _jvm_fs(spark, src)
     dst_p = jvm.org.apache.hadoop.fs.Path(dst)
     fs.mkdirs(dst_p.getParent())
-    if fs.getClass().getName() == "org.apache.hadoop.fs.LocalFileSystem":
-        # Rename the bare file so no checksum side files follow it; a local
-        # rename replaces the target atomically.
-        raw = fs.getRawFileSystem()
+    if src_p.toUri().getScheme() in (None, "file") or fs.getScheme() == "file":
+        # On the local file system, rename the bare file through the raw file
+        # system so no checksum side files follow it; a local rename replaces
+        # the target atomically.
+        filtered = jvm.java.lang.Class.forName("org.apache.hadoop.fs.FilterFileSystem")
+        raw = fs
+        while filtered.isInstance(raw):
+            raw = raw.getRawFileSystem()
         if not raw.rename(src_p, dst_p):
             raise OSError(f"could not move {src} to {dst}")
         return
@@ -90,19 +94,22 @@ def export_named_csv(
     spark = df.sparkSession
     staging_root = staging_root or shared_root(spark)
     staging = f"{staging_root.rstrip('/')}/csv-staging-{uuid.uuid4().hex[:12]}"
-    write_csv(df.repartition(1), staging, mode="errorifexists", **options)
     jvm, _conf, fs, staging_p = _jvm_fs(spark, staging)
-    parts = [
-        s.getPath()
-        for s in fs.listStatus(staging_p)
-        if s.getPath().getName().startswith("part-") and s.getPath().getName().endswith(".csv")
-    ]
-    if len(parts) != 1:
-        fs.delete(staging_p, True)
-        raise OSError(f"expected one CSV part file in {staging}, found {len(parts)}")
-    target = f"{folder.rstrip('/')}/{name}"
-    _replace_file(spark, parts[0].toString(), target)
-    fs.delete(staging_p, True)
+    try:
+        write_csv(df.repartition(1), staging, mode="errorifexists", **options)
+        parts = [
+            s.getPath()
+            for s in fs.listStatus(staging_p)
+            if s.getPath().getName().startswith("part-") and s.getPath().getName().endswith(".csv")
+        ]
+        if len(parts) != 1:
+            raise OSError(f"expected one CSV part file in {staging}, found {len(parts)}")
+        target = f"{folder.rstrip('/')}/{name}"
+        _replace_file(spark, parts[0].toString(), target)
+    finally:
+        # The staging folder was created by this call only.
+        if fs.exists(staging_p):
+            fs.delete(staging_p, True)
     return target
 
 

@@ -54,3 +54,16 @@ MORE_CASES = [
 @pytest.mark.parametrize("job,sql", MORE_CASES, ids=[c[0].__name__ for c in MORE_CASES])
 def test_more_match_reference_sql(spark, root, job, sql):
     assert_same(job(spark, root), duck(root), sql)
+
+
+from claimlake.plans import batch, feed
+
+
+def test_redelivery_report(spark, root):
+    assert_same(feed.feed_redelivery_report(spark, root), duck(root), feed.FEED_REDELIVERY_REPORT_SQL)
+
+
+def test_transactions_table_round_trip(spark, root):
+    from claimlake.plans import layers
+
+    assert_same(batch.transactions_db_append(spark, root), duck(root), layers.BRONZE_CLAIMS_SQL)
