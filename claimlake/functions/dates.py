@@ -19,10 +19,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ISO = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T]\d{1,2}:\d{1,2}(?::\d{1,2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}:?\d{2})?)?$"
+from claimlake.functions.text import strip_ws
 
+# ISO date, optionally followed by a space or T and a time; group 1 is the date.
+_ISO = r"^(\d{4}-\d{1,2}-\d{1,2})(?:[ T]\d{1,2}:\d{1,2}(?::\d{1,2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}:?\d{2})?)?$"
+
+# Delivered layouts, each optionally followed by one space and HH:mm:ss.
 _TIME = r"(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
-_YMD_DASH = r"^(\d{4})-(\d{2})-(\d{2})" + _TIME + "$"
+_YMD_DASH = r"^(\d{4}-\d{2}-\d{2})" + _TIME + "$"
 _YMD_SLASH = r"^(\d{4})/(\d{2})/(\d{2})" + _TIME + "$"
 _DMY_DASH = r"^(\d{2})-(\d{2})-(\d{4})" + _TIME + "$"
 
@@ -31,46 +35,25 @@ def _as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _make_date(y: Column, m: Column, d: Column) -> Column:
-    # Casting an assembled ISO text never fails and rejects impossible days.
-    text = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return text.try_cast("date")
-
-
-def _trimmed(c: Column | str) -> Column:
-    return F.regexp_replace(_as_column(c), r"^(?U)\s+|(?U)\s+$", "")
-
-
 def iso_calendar_date(c: Column | str) -> Column:
-    """Calendar date of ISO text ``yyyy-[m]m-[d]d[( |T)time]``; NULL otherwise."""
-    t = _trimmed(c)
-    ok = t.rlike(_ISO)
-    y = F.regexp_extract(t, _ISO, 1)
-    m = F.regexp_extract(t, _ISO, 2)
-    d = F.regexp_extract(t, _ISO, 3)
-    return F.when(ok, _make_date(y, m, d))
+    """Calendar date of ISO text ``yyyy-[m]m-[d]d[( |T)time]``; NULL otherwise.
+
+    One regular expression picks the date part (empty when the text does not
+    match); casting it never fails and rejects impossible days.
+    """
+    return F.regexp_extract(strip_ws(c), _ISO, 1).try_cast("date")
 
 
 def layout_calendar_date(c: Column | str) -> Column:
-    """Calendar date of text in one of the delivered layouts; NULL otherwise."""
-    t = _trimmed(c)
-    return (
-        F.when(
-            t.rlike(_YMD_DASH),
-            _make_date(F.regexp_extract(t, _YMD_DASH, 1), F.regexp_extract(t, _YMD_DASH, 2),
-                       F.regexp_extract(t, _YMD_DASH, 3)),
-        )
-        .when(
-            t.rlike(_YMD_SLASH),
-            _make_date(F.regexp_extract(t, _YMD_SLASH, 1), F.regexp_extract(t, _YMD_SLASH, 2),
-                       F.regexp_extract(t, _YMD_SLASH, 3)),
-        )
-        .when(
-            t.rlike(_DMY_DASH),
-            _make_date(F.regexp_extract(t, _DMY_DASH, 3), F.regexp_extract(t, _DMY_DASH, 2),
-                       F.regexp_extract(t, _DMY_DASH, 1)),
-        )
-    )
+    """Calendar date of text in one of the delivered layouts; NULL otherwise.
+
+    The slash and day-first layouts are rewritten to ``yyyy-MM-dd`` first, so
+    one strict pattern then picks the date part.
+    """
+    t = strip_ws(c)
+    t = F.regexp_replace(t, _YMD_SLASH, "$1-$2-$3")
+    t = F.regexp_replace(t, _DMY_DASH, "$3-$2-$1")
+    return F.regexp_extract(t, _YMD_DASH, 1).try_cast("date")
 
 
 def month_index(year: Column | str, month: Column | str) -> Column:

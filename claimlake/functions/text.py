@@ -28,9 +28,17 @@ def nfc(c: Column | str) -> Column:
     return _nfc(_as_column(c))
 
 
+# Characters treated as white space when trimming: ASCII space and controls
+# \t \n \v \f \r, then the Unicode space separators and line separators.
+WHITE_SPACE = (
+    " \t\n\u000b\f\r\u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+    "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip_ws(c: Column | str) -> Column:
     """Text with surrounding white space (any Unicode white space) removed."""
-    return F.regexp_replace(_as_column(c), r"^(?U)\s+|(?U)\s+$", "")
+    return F.btrim(_as_column(c), F.lit(WHITE_SPACE))
 
 
 def upper_ascii(c: Column | str) -> Column:
