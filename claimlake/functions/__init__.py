@@ -1,5 +1,6 @@
-"""Column expressions shared by the jobs.  All are built from Spark built-ins,
-so they run inside whole-stage code generation."""
+"""Column expressions shared by the jobs.  All but ``nfc`` are built from
+Spark built-ins, so they run inside whole-stage code generation; ``nfc`` is
+an Arrow-batched pandas UDF because Spark has no Unicode normaliser."""
 
 from claimlake.functions.arrays import array_sum_non_null, array_size_or_null
 from claimlake.functions.dates import (

@@ -1,6 +1,6 @@
 """Reading delivered date text into calendar dates.
 
-Two readers exist because the reports need two contracts:
+Two readers exist because the reports read dates in two ways:
 
 * ``iso_calendar_date``: the ISO form ``yyyy-[m]m-[d]d``, optionally followed
   by a space or ``T`` and a time.  This is what an implicit string-to-date
