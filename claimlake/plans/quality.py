@@ -106,6 +106,22 @@ WITH v AS (SELECT *, count(*) AS n FROM policy_sales WHERE sale.sale_id IS NOT N
 SELECT sale.sale_id AS sale_id, count(*) AS versions, sum(n) AS rows FROM v
 GROUP BY sale.sale_id HAVING count(*) >= 2"""
 
+IDENTIFIER_DIGESTS_NORMALISED_SQL = r"""
+WITH n AS (SELECT customer_code,
+  NULLIF(upper(regexp_replace(pii_fields.pan_number, '\s+', '', 'g')), '') AS pan,
+  NULLIF(regexp_replace(pii_fields.aadhaar_number, '\s+', '', 'g'), '') AS aad
+  FROM policy_sales WHERE customer_code IS NOT NULL)
+SELECT DISTINCT customer_code, sha256(pan) AS pan_digest, sha256(aad) AS aadhaar_digest FROM n"""
+
+CITY_NAME_NORMALISATION_SQL = r"""
+WITH c AS (SELECT city, customer_code,
+  lower(regexp_replace(regexp_replace(nfc_normalize(city), '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g'))
+    AS canonical_city
+  FROM policy_sales WHERE city IS NOT NULL)
+SELECT canonical_city, count(DISTINCT city) AS spellings, count(*) AS rows,
+  count(DISTINCT customer_code) AS customers
+FROM c WHERE canonical_city <> '' GROUP BY canonical_city"""
+
 
 def validation_counts(raw: DataFrame) -> DataFrame:
     """One row per rule with its violations and the number of input rows.

@@ -70,3 +70,17 @@ def test_latest_version_prefers_later_arrival(spark):
     df = spark.createDataFrame(rows, "file_name string, line_no int, received_at timestamp, payload string")
     out = feed.latest_versions(df).collect()
     assert len(out) == 1 and out[0].revenue.revenue_amt == 10 and out[0].file_name == "a.json"
+
+
+def test_store_ingest_writes_records_and_quarantine(spark, tmp_path):
+    records, bad = feed.store_ingest(_feed(spark), str(tmp_path / "ingest"))
+    assert spark.read.parquet(records).count() == sum(n for *_, n in LINES)
+    assert spark.read.parquet(bad).count() == sum(1 for _, _, reason, _ in LINES if reason)
+
+
+def test_merge_is_repeatable(spark, data_dir, tmp_path):
+    root = f"{data_dir}/odd"
+    a = feed.sales_upsert_from_feed(spark, root, out=str(tmp_path / "m"))
+    b = feed.sales_upsert_from_feed(spark, root, out=str(tmp_path / "m"))
+    assert a.count() == a.select("sale_id").distinct().count()
+    assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))

@@ -48,6 +48,8 @@ MORE_CASES = [
     (quality.sales_outside_plan_window, quality.SALES_OUTSIDE_PLAN_WINDOW_SQL),
     (quality.sale_date_layouts, quality.SALE_DATE_LAYOUTS_SQL),
     (quality.sale_id_conflicts, quality.SALE_ID_CONFLICTS_SQL),
+    (quality.identifier_digests_normalised, quality.IDENTIFIER_DIGESTS_NORMALISED_SQL),
+    (quality.city_name_normalisation, quality.CITY_NAME_NORMALISATION_SQL),
 ]
 
 

@@ -43,3 +43,18 @@ def test_top_cities_exact_counts(spark, data_dir):
              .orderBy(F.col("count").desc(), F.col("city")).limit(10).collect())
     assert [(r.rank, r.city, r.claim_rows_estimate) for r in got] == [
         (i + 1, r.city, r["count"]) for i, r in enumerate(exact)]
+
+
+def test_distinct_customers_by_month_within_five_percent(spark, data_dir):
+    from claimlake.functions.dates import iso_calendar_date
+
+    root = f"{data_dir}/sf0.01"
+    got = {(r.year, r.month): r.customers_estimate
+           for r in claims.approx_distinct_customers_by_month(spark, root).collect()}
+    d = iso_calendar_date(F.col("sale.sale_date"))
+    sales = spark.read.parquet(f"{root}/policy_sales.parquet").where("customer_code IS NOT NULL")
+    exact = {(r.y, r.m): r.n for r in sales.groupBy(F.year(d).alias("y"), F.month(d).alias("m"))
+             .agg(F.count_distinct("customer_code").alias("n")).collect()}
+    assert got.keys() == exact.keys()
+    for k, n in exact.items():
+        assert abs(got[k] - n) <= 0.05 * n
