@@ -79,13 +79,28 @@ def quarantine_reason(payload: Column) -> Column:
     bad_value = F.exists(
         F.transform(typed, lambda t, i: _mismatch(t, top[i], leaves[i])), lambda b: b
     )
+    # A mismatch always leaves a NULL behind, so the raw-text parses run only
+    # for lines with some NULL field; most lines are complete and skip them.
+    has_null = F.exists(typed, _any_null)
     return (
         F.when(payload.isNull() | is_blank(payload), F.lit(REASON_BLANK))
         .when(typed.isNull(), F.lit(REASON_NOT_JSON))
-        .when(bad_value, F.lit(REASON_TYPE_MISMATCH))
+        .when(has_null & bad_value, F.lit(REASON_TYPE_MISMATCH))
     )
 
 
+def _any_null(t: Column) -> Column:
+    checks = []
+    for f in SALE_RECORD.fields:
+        checks.append(t[f.name].isNull())
+        if isinstance(f.dataType, T.StructType):
+            checks.extend(t[f.name][leaf.name].isNull() for leaf in f.dataType.fields)
+    out = checks[0]
+    for c in checks[1:]:
+        out = out | c
+    return out
+
+
 def explode_records(feed: DataFrame, keep: list[str] | None = None, position: str | None = None) -> DataFrame:
     """One row per parsed sale record of each stored line, keeping ``keep`` columns.
 
