@@ -7,7 +7,7 @@ non-JSON.  A value that does not fit its declared type becomes NULL on its
 own, keeping its siblings; a claims array with any non-integer element is
 NULL as a whole.
 
-To name a type mismatch, the line is also parsed with every field read as
+To name a type mismatch, a line with some NULL field is also parsed with every field read as
 raw JSON text: a field that is present and non-null as text but NULL when
 typed did not fit its type.
 """
@@ -44,6 +44,20 @@ REASON_NOT_JSON = "not_json"
 REASON_TYPE_MISMATCH = "type_mismatch"
 
 
+def spread_for_parsing(feed: DataFrame) -> DataFrame:
+    """Spreads feed lines over all cores before the CPU-heavy JSON parsing.
+
+    Large inputs arrive in many splits and are left as they are; an input
+    read as fewer splits than the cluster has cores (one big file, a small
+    micro-batch) is redistributed round-robin so parsing is not limited to
+    a few tasks.
+    """
+    cores = feed.sparkSession.sparkContext.defaultParallelism
+    if feed.rdd.getNumPartitions() < cores:
+        return feed.repartition(cores)
+    return feed
+
+
 def parse_records(payload: Column) -> Column:
     """The sale records of a line; NULL when the line is not JSON objects."""
     return F.from_json(payload, RECORDS)
@@ -56,6 +70,19 @@ def _mismatch(typed: Column, top: Column, leaves: Column) -> Column:
         if isinstance(f.dataType, T.StructType):
             for leaf in f.dataType.fields:
                 checks.append(typed[f.name][leaf.name].isNull() & leaves[f.name][leaf.name].isNotNull())
+    return _any(checks)
+
+
+def _any_null(t: Column) -> Column:
+    checks = []
+    for f in SALE_RECORD.fields:
+        checks.append(t[f.name].isNull())
+        if isinstance(f.dataType, T.StructType):
+            checks.extend(t[f.name][leaf.name].isNull() for leaf in f.dataType.fields)
+    return _any(checks)
+
+
+def _any(checks: list[Column]) -> Column:
     out = checks[0]
     for c in checks[1:]:
         out = out | c
@@ -66,39 +93,49 @@ def is_blank(payload: Column) -> Column:
     return F.regexp_replace(payload, r"(?U)\s", "") == ""
 
 
-def quarantine_reason(payload: Column) -> Column:
-    """Why a stored line fails, or NULL when it passes.
+def with_line_checks(feed: DataFrame, reason: str = "reason", records: str | None = None) -> DataFrame:
+    """Adds why each stored line fails (NULL when it passes) and, optionally,
+    its parsed records under ``records``.
 
     ``blank``: empty or only white space; ``not_json``: not a JSON object or
     an array of objects; ``type_mismatch``: some record has a declared field
     present with a non-null value that does not fit the field's type.
+
+    Each parse runs once per line as its own column.  A mismatch always
+    leaves a NULL behind, so the two raw-text parses run only for lines
+    with some NULL field; most lines are complete and skip them.
     """
-    typed = parse_records(payload)
-    top = F.from_json(payload, _RAW_TOP)
-    leaves = F.from_json(payload, _RAW_LEAVES)
-    bad_value = F.exists(
-        F.transform(typed, lambda t, i: _mismatch(t, top[i], leaves[i])), lambda b: b
+    payload = F.col("payload")
+    step = feed.withColumn("_records", parse_records(payload))
+    step = step.withColumn("_check", F.exists("_records", _any_null))
+    step = step.withColumns(
+        {
+            "_top": F.when(F.col("_check"), F.from_json(payload, _RAW_TOP)),
+            "_leaves": F.when(F.col("_check"), F.from_json(payload, _RAW_LEAVES)),
+        }
+    )
+    zipped = F.arrays_zip(
+        F.col("_records").alias("t"), F.col("_top").alias("r"), F.col("_leaves").alias("l")
     )
-    # A mismatch always leaves a NULL behind, so the raw-text parses run only
-    # for lines with some NULL field; most lines are complete and skip them.
-    has_null = F.exists(typed, _any_null)
-    return (
+    bad_value = F.col("_check") & F.exists(zipped, lambda z: _mismatch(z["t"], z["r"], z["l"]))
+    why = (
         F.when(payload.isNull() | is_blank(payload), F.lit(REASON_BLANK))
-        .when(typed.isNull(), F.lit(REASON_NOT_JSON))
-        .when(has_null & bad_value, F.lit(REASON_TYPE_MISMATCH))
+        .when(F.col("_records").isNull(), F.lit(REASON_NOT_JSON))
+        .when(bad_value, F.lit(REASON_TYPE_MISMATCH))
     )
+    out = step.withColumn(reason, why).drop("_check", "_top", "_leaves")
+    return out.withColumnRenamed("_records", records) if records else out.drop("_records")
 
 
-def _any_null(t: Column) -> Column:
-    checks = []
-    for f in SALE_RECORD.fields:
-        checks.append(t[f.name].isNull())
-        if isinstance(f.dataType, T.StructType):
-            checks.extend(t[f.name][leaf.name].isNull() for leaf in f.dataType.fields)
-    out = checks[0]
-    for c in checks[1:]:
-        out = out | c
-    return out
+def failed_lines(checked: DataFrame, keep: list[str], reason: str = "reason") -> DataFrame:
+    """The lines of ``with_line_checks`` output that fail, with ``keep`` columns.
+
+    A filter on the reason would be pushed below the parsing and evaluate
+    every parse again inside the filter; emitting the reason through a
+    generator keeps the parses computed once.
+    """
+    emit = F.explode(F.when(F.col(reason).isNotNull(), F.array(F.col(reason))))
+    return checked.select(*keep, emit.alias(reason))
 
 
 def explode_records(feed: DataFrame, keep: list[str] | None = None, position: str | None = None) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from claimlake.functions.dates import iso_calendar_date, utc_date
 from claimlake.plans.layers import bronze_layer
 from claimlake.schema import RECORD_FIELDS
-from claimlake.sources.feed import explode_records, quarantine_reason
+from claimlake.sources.feed import explode_records, failed_lines, spread_for_parsing, with_line_checks
 from claimlake.workdir import new_work_dir
 
 FEED_SCHEMA = "file_name string, line_no int, received_at timestamp, payload string"
@@ -111,8 +111,8 @@ def bronze_handler(out: str) -> Callable[[DataFrame, int], None]:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = first_arrivals(batch, out, batch_id).persist()
-        bad = lines.select("file_name", "line_no", "received_at", quarantine_reason(F.col("payload")).alias("reason"))
-        _write_part(bad.where(F.col("reason").isNotNull()), f"{out}/quarantine", batch_id)
+        bad = failed_lines(with_line_checks(lines), ["file_name", "line_no", "received_at"])
+        _write_part(bad, f"{out}/quarantine", batch_id)
         _write_part(bronze_layer(explode_records(lines, keep=[])), f"{out}/bronze", batch_id)
         lines.unpersist()
 
@@ -254,10 +254,8 @@ def stream_late_arrivals(spark: SparkSession, feed_path: str, out: str, **kw) ->
 def daily_arrivals_handler(out: str) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(
-            utc_date("received_at").alias("day"),
-            "file_name",
-            quarantine_reason(F.col("payload")).alias("reason"),
+        rows = with_line_checks(spread_for_parsing(batch)).select(
+            utc_date("received_at").alias("day"), "file_name", "reason"
         ).persist()
         part = rows.groupBy("day").agg(
             F.count(F.lit(1)).alias("lines"), F.count("reason").alias("bad_lines")

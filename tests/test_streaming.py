@@ -72,12 +72,12 @@ def test_monthly_revenue_stream_equals_batch(spark, feed_rows, tmp_path):
 
 def test_daily_arrivals_stream_equals_batch(spark, feed_rows, tmp_path):
     got = _run_in_two_parts(spark, feed_rows, tmp_path, fs.stream_daily_arrivals)
-    from claimlake.sources.feed import quarantine_reason
+    from claimlake.sources.feed import with_line_checks
 
     day = utc_date("received_at")
-    want = feed_rows.groupBy(F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86400).alias("w")).agg(
-        F.count(F.lit(1)), F.count(quarantine_reason(F.col("payload"))), F.count_distinct("file_name")
-    )
+    want = with_line_checks(feed_rows).groupBy(
+        F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86400).alias("w")
+    ).agg(F.count(F.lit(1)), F.count("reason"), F.count_distinct("file_name"))
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
