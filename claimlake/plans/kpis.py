@@ -131,6 +131,30 @@ def ratio_retention(
     return counts.withColumn("customer_retention_rate", rate)
 
 
+def retention_rate(
+    claims: DataFrame,
+    previous: tuple[int, int],
+    current: tuple[int, int],
+    method: str = "ratio",
+) -> DataFrame:
+    """Customer retention between two months.
+
+    ``ratio`` compares the months' customer row counts (current / previous
+    * 100, can exceed 100); ``cohort`` gives the share of the previous
+    month's distinct customers seen again in the current month.
+    """
+    if method == "ratio":
+        return ratio_retention(monthly_revenue(claims), previous, current)
+    if method == "cohort":
+        return cohort_retention(claims, previous, current)
+    raise ValueError(f"unknown retention method: {method}")
+
+
+def period_lookup(monthly: DataFrame, year: int, month: int) -> DataFrame:
+    """The row of one month of a monthly table, or no row; year and month are its key."""
+    return monthly.where(_is_month(year, month)).limit(1)
+
+
 def cohort_retention(
     claims: DataFrame, previous: tuple[int, int], current: tuple[int, int]
 ) -> DataFrame:

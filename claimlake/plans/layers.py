@@ -165,6 +165,27 @@ def attach_policy_figures(
     return joined.select(key, *rest, *POLICY_KPI_COLUMNS)
 
 
+def gold_layer(claims: DataFrame) -> dict[str, DataFrame]:
+    """The gold tables over one shared claim-row input (bronze by default).
+
+    Independent lazy plans: the enriched claim rows, the three customer
+    distributions, the customer total, the monthly figures and the
+    February-to-March 2023 ratio retention.
+    """
+    from claimlake.plans.kpis import customer_rows_by, distinct_customer_total, monthly_revenue, ratio_retention
+
+    monthly = monthly_revenue(claims)
+    return {
+        "claim_policy": attach_policy_figures(claims),
+        "age_group": customer_rows_by(claims, "age_group"),
+        "channel": customer_rows_by(claims, "acquisition_channel"),
+        "city": customer_rows_by(claims, "city"),
+        "total_customers": distinct_customer_total(claims),
+        "monthly": monthly,
+        "retention": ratio_retention(monthly, (2023, 2), (2023, 3)),
+    }
+
+
 # Jobs over a data root holding the policy_sales table.
 
 

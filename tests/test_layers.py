@@ -106,3 +106,26 @@ def test_monthly_and_retention(bronze):
     cohort = kpis.cohort_retention(bronze, (2023, 2), (2023, 3)).first()
     assert (cohort.previous_customers, cohort.retained_customers) == (2, 1)
     assert cohort.customer_retention_rate == 50.0
+
+
+def test_retention_methods_and_period_lookup(bronze):
+    assert kpis.retention_rate(bronze, (2023, 2), (2023, 3)).first().customer_retention_rate == 125.0
+    assert kpis.retention_rate(bronze, (2023, 2), (2023, 3), method="cohort").first().customer_retention_rate == 50.0
+    monthly = kpis.monthly_revenue(bronze)
+    assert kpis.period_lookup(monthly, 2023, 3).first().total_revenue == 1700
+    assert kpis.period_lookup(monthly, 2023, 4).count() == 0
+
+
+def test_gold_layer_tables(bronze):
+    gold = layers.gold_layer(bronze)
+    assert gold["claim_policy"].count() == 10
+    assert gold["total_customers"].first().total_customers == 4
+    assert gold["retention"].first().customer_retention_rate == 125.0
+
+
+def test_gold_from_silver(spark, raw, tmp_path):
+    from claimlake.plans import batch
+
+    out = batch.run_batch(raw, str(tmp_path / "g"), None, as_of="2024-05-01", gold_from="silver")
+    figures = {r.policy_id: r.total_claims for r in out["claim_policy"].select("policy_id", "total_claims").distinct().collect()}
+    assert figures == {"P1": 3, "P2": 4, "": 1}
