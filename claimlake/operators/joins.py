@@ -2,7 +2,8 @@
 
 A per-key aggregate (one row per key) is usually small, but its size grows
 with the number of distinct keys, so it is broadcast only after its row count
-has been measured.  Beyond the limit the join is a shuffle join; adaptive
+and byte size have been measured (one small aggregation over the side that
+is then kept for the join).  Beyond the limit the join is a shuffle join; adaptive
 query execution then splits partitions of hot keys on the large side, so a
 key holding a large share of the rows does not end up in a single task.
 """
@@ -14,8 +15,29 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
+
+
+def measured_size(df: DataFrame) -> tuple[int, int]:
+    """Rows and approximate bytes of ``df``: text and binary by their length,
+    every other column counted as 8 bytes (nested values by their JSON text)."""
+    sizes = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
+            sizes.append(F.coalesce(F.octet_length(c), F.lit(0)))
+        elif isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType)):
+            sizes.append(F.coalesce(F.octet_length(F.to_json(c)), F.lit(0)))
+        else:
+            sizes.append(F.lit(8))
+    row_bytes = sizes[0]
+    for s in sizes[1:]:
+        row_bytes = row_bytes + s
+    got = df.agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes.cast("bigint")).alias("b")).first()
+    return int(got["n"]), int(got["b"] or 0)
 
 
 def attach_by_key(
@@ -25,6 +47,7 @@ def attach_by_key(
     how: str = "left",
     null_safe: bool = False,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Joins ``small`` (unique per key) onto every row of ``big``.
 
@@ -34,10 +57,10 @@ def attach_by_key(
     """
     keys = list(keys)
     small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    n_small = small.count()
+    n_rows, n_bytes = measured_size(small)
     renamed = {k: f"__key_{i}" for i, k in enumerate(keys)}
     right = small.withColumnsRenamed(renamed)
-    if n_small <= max_broadcast_rows:
+    if n_rows <= max_broadcast_rows and n_bytes <= max_broadcast_bytes:
         right = F.broadcast(right)
     cond = None
     for k, rk in renamed.items():

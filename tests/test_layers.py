@@ -129,3 +129,23 @@ def test_gold_from_silver(spark, raw, tmp_path):
     out = batch.run_batch(raw, str(tmp_path / "g"), None, as_of="2024-05-01", gold_from="silver")
     figures = {r.policy_id: r.total_claims for r in out["claim_policy"].select("policy_id", "total_claims").distinct().collect()}
     assert figures == {"P1": 3, "P2": 4, "": 1}
+
+
+def test_broadcast_only_within_byte_limit(spark):
+    from claimlake.operators.joins import attach_by_key, measured_size
+
+    big = spark.createDataFrame([(i % 3, i) for i in range(30)], "k int, v int")
+    small = spark.createDataFrame([(0, "x" * 100), (1, "y"), (2, None)], "k int, label string")
+    assert measured_size(small) == (3, 8 * 3 + 101)
+    # Only the explicit, measured decision is checked: Spark's own
+    # size-based broadcast is switched off for this test.
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for limit in (10, 10_000):
+            out = attach_by_key(big, small, ["k"], max_broadcast_bytes=limit)
+            plan = out._jdf.queryExecution().executedPlan().toString()
+            assert ("BroadcastHashJoin" in plan) == (limit == 10_000)
+            assert out.count() == 30
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
