@@ -84,3 +84,10 @@ def test_merge_is_repeatable(spark, data_dir, tmp_path):
     b = feed.sales_upsert_from_feed(spark, root, out=str(tmp_path / "m"))
     assert a.count() == a.select("sale_id").distinct().count()
     assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+
+
+def test_rejected_deliveries_load_no_rows(spark):
+    recs = feed.accepted_records(_feed(spark))
+    names = {r.file_name for r in recs.select("file_name").distinct().collect()}
+    accepted = {f"inbound/{name}.json" for name, _, reason, n in LINES if reason is None and n}
+    assert names == accepted
