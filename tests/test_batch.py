@@ -43,3 +43,14 @@ def test_failed_export_keeps_previous_file(spark, tmp_path):
         pass
     assert os.listdir(folder) == ["x.csv"]
     assert open(os.path.join(folder, "x.csv")).read() == before
+
+
+def test_silver_csv_keeps_empty_text_and_trims(spark, tmp_path):
+    raw = golden_sales(spark)
+    result = batch.run_batch(raw, str(tmp_path / "s"), None, as_of="2024-05-01", only=["silver"])
+    back = batch.read_delivered_csv(spark, str(tmp_path / "s" / "silver" / "Silver.csv"), result["silver"].columns)
+    rows = back.collect()
+    assert all(v is not None for r in rows for v in r)
+    no_policy = [r for r in rows if r.sale_id == "0"]
+    assert no_policy and no_policy[0].policy_id == "" and no_policy[0].city == "East"
+    assert {r.age for r in rows} == {"30", "45", "7", "0"}
