@@ -8,9 +8,17 @@ replayed after a crash rewrites exactly its own partition: nothing is lost
 or doubled.
 
 A stored line is identified by (file_name, line_no).  Only its first
-arrival is processed: within a batch the earliest copy is kept, and keys
-seen by earlier batches are removed with an anti-join against the seen-key
-table that the earlier batches wrote.  Reports that need distinct counts
+arrival is processed.  Two modes exist:
+
+* ``exact`` (default): within a batch the earliest copy is kept, and keys
+  seen by earlier batches are removed with an anti-join against the
+  seen-key table that the earlier batches wrote.  Correct for any layout of
+  the source folder, but each batch reads the keys of all earlier batches.
+* ``state``: Spark's state store drops keys seen before (``dropDuplicates``),
+  so each batch costs only its own rows.  The first arrival is then the
+  copy of the earliest batch, which is exact when every source file holds
+  one delivery and files are read in arrival order one per batch
+  (``max_files_per_trigger=1``); copies within one delivery are equal.  Reports that need distinct counts
 (customers per month, files per day) keep seen-pair tables the same way,
 so every figure is exact and the final answer is a roll-up of per-batch
 partial results.
@@ -78,18 +86,23 @@ def run_feed_stream(
     out: str,
     handle: Callable[[DataFrame, int], None],
     max_files_per_trigger: int | None = None,
+    first_arrival_in_state: bool = False,
 ) -> None:
     """Processes everything that has arrived in ``feed_path`` and stops.
 
     Progress is kept in ``<out>/_checkpoint``; calling again with the same
-    ``out`` resumes with the files that arrived since.
+    ``out`` resumes with the files that arrived since.  With
+    ``first_arrival_in_state`` repeated lines are dropped by the stream's
+    state store before ``handle`` sees the batch.
     """
     reader = spark.readStream.schema(FEED_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.load(feed_path)
+    if first_arrival_in_state:
+        stream = stream.dropDuplicates(LINE_KEY)
     query = (
-        reader.load(feed_path)
-        .writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", f"{out}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -106,11 +119,19 @@ def _read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 # Bronze rows and quarantine.
 
 
-def bronze_handler(out: str) -> Callable[[DataFrame, int], None]:
+def _arrivals(batch: DataFrame, out: str, batch_id: int, mode: str) -> DataFrame:
+    if mode == "state":
+        return spread_for_parsing(batch)
+    if mode == "exact":
+        return first_arrivals(batch, out, batch_id)
+    raise ValueError(f"unknown first-arrival mode: {mode}")
+
+
+def bronze_handler(out: str, mode: str = "exact") -> Callable[[DataFrame, int], None]:
     """Per batch: bad first-arrival lines to the quarantine table, bronze rows to the bronze table."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = first_arrivals(batch, out, batch_id).persist()
+        lines = _arrivals(batch, out, batch_id, mode).persist()
         bad = failed_lines(with_line_checks(lines), ["file_name", "line_no", "received_at"])
         _write_part(bad, f"{out}/quarantine", batch_id)
         _write_part(bronze_layer(explode_records(lines, keep=[])), f"{out}/bronze", batch_id)
@@ -119,22 +140,22 @@ def bronze_handler(out: str) -> Callable[[DataFrame, int], None]:
     return handle
 
 
-def stream_bronze(spark: SparkSession, feed_path: str, out: str, **kw) -> DataFrame:
+def stream_bronze(spark: SparkSession, feed_path: str, out: str, mode: str = "exact", **kw) -> DataFrame:
     """Runs the bronze stream and returns all bronze rows stored so far."""
-    run_feed_stream(spark, feed_path, out, bronze_handler(out), **kw)
+    run_feed_stream(spark, feed_path, out, bronze_handler(out, mode), first_arrival_in_state=mode == "state", **kw)
     return spark.read.parquet(f"{out}/bronze").drop("batch_id")
 
 
 # Running per-policy claim figures.
 
 
-def policy_kpi_handler(out: str) -> Callable[[DataFrame, int], None]:
+def policy_kpi_handler(out: str, mode: str = "exact") -> Callable[[DataFrame, int], None]:
     """Per batch: partial per-policy sums of the new bronze rows, then the
     current figures rewritten from all partials (one row per policy)."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lines = first_arrivals(batch, out, batch_id)
+        lines = _arrivals(batch, out, batch_id, mode)
         bronze = bronze_layer(explode_records(lines, keep=[]))
         part = bronze.groupBy("policy_id").agg(
             F.count(F.lit(1)).alias("rows"),
@@ -162,8 +183,8 @@ def policy_kpis_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def stream_policy_kpis(spark: SparkSession, feed_path: str, out: str, **kw) -> DataFrame:
-    run_feed_stream(spark, feed_path, out, policy_kpi_handler(out), **kw)
+def stream_policy_kpis(spark: SparkSession, feed_path: str, out: str, mode: str = "exact", **kw) -> DataFrame:
+    run_feed_stream(spark, feed_path, out, policy_kpi_handler(out, mode), first_arrival_in_state=mode == "state", **kw)
     return policy_kpis_from_partials(spark.read.parquet(f"{out}/partials").drop("batch_id"))
 
 
@@ -219,9 +240,9 @@ def stream_monthly_revenue(spark: SparkSession, feed_path: str, out: str, **kw)
 # Late arrivals per sale month.
 
 
-def late_arrivals_handler(out: str, late_days: int = 7) -> Callable[[DataFrame, int], None]:
+def late_arrivals_handler(out: str, late_days: int = 7, mode: str = "exact") -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = first_arrivals(batch, out, batch_id)
+        lines = _arrivals(batch, out, batch_id, mode)
         recs = explode_records(lines, keep=["received_at"])
         d = iso_calendar_date(F.col("sale.sale_date"))
         lag = F.datediff(utc_date("received_at"), d)
@@ -238,8 +259,10 @@ def late_arrivals_handler(out: str, late_days: int = 7) -> Callable[[DataFrame,
     return handle
 
 
-def stream_late_arrivals(spark: SparkSession, feed_path: str, out: str, **kw) -> DataFrame:
-    run_feed_stream(spark, feed_path, out, late_arrivals_handler(out), **kw)
+def stream_late_arrivals(spark: SparkSession, feed_path: str, out: str, mode: str = "exact", **kw) -> DataFrame:
+    run_feed_stream(
+        spark, feed_path, out, late_arrivals_handler(out, mode=mode), first_arrival_in_state=mode == "state", **kw
+    )
     part = _read_table(spark, f"{out}/partials", "year int, month int, records bigint, late_records bigint, max_lag_days int")
     return part.groupBy("year", "month").agg(
         F.sum("records").cast("bigint").alias("records"),

@@ -103,3 +103,36 @@ def test_replayed_batch_is_idempotent(spark, feed_rows, tmp_path):
     got = spark.read.parquet(f"{out}/bronze").drop("batch_id")
     want = bronze_layer(explode_records(_first_arrivals(batch), keep=[]))
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def _per_delivery_files(feed_rows, folder):
+    """One source file per delivery, written in arrival order."""
+    import os
+    import time
+
+    pdf = feed_rows.toPandas()
+    groups = sorted(pdf.groupby(["received_at", "file_name"]), key=lambda g: g[0])
+    for i, (_, part) in enumerate(groups):
+        path = os.path.join(folder, f"delivery-{i:06d}.parquet")
+        _write(part, path)
+        # File streams read files in modification-time order.
+        t = time.time() - len(groups) + i
+        os.utime(path, (t, t))
+
+
+@pytest.mark.parametrize(
+    "runner,batch_equivalent",
+    [
+        (fs.stream_bronze, lambda rows: bronze_layer(explode_records(_first_arrivals(rows), keep=[]))),
+        (fs.stream_policy_kpis,
+         lambda rows: policy_claim_figures(bronze_layer(explode_records(_first_arrivals(rows), keep=[])))),
+    ],
+    ids=["bronze", "policy_kpis"],
+)
+def test_state_store_mode_with_one_delivery_per_file(spark, feed_rows, tmp_path, runner, batch_equivalent):
+    small = feed_rows.where(F.col("file_name") < "inbound/2024/05")
+    src = tmp_path / "deliveries"
+    src.mkdir()
+    _per_delivery_files(small, str(src))
+    got = runner(spark, str(src), str(tmp_path / "out"), mode="state", max_files_per_trigger=1)
+    assert rows_of_spark(got) == rows_of_spark(batch_equivalent(small))
