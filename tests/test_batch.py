@@ -14,6 +14,10 @@ def test_full_run_delivers_one_named_file_each(spark, tmp_path):
         result = batch.run_batch(raw, out, db, as_of="2024-05-01")
     for folder, file_name, _ in DELIVERIES.values():
         assert os.listdir(os.path.join(out, folder)) == [file_name]
+    assert sorted(os.listdir(os.path.join(out, "reports"))) == [
+        "customer_retention_rate.csv", "layer_row_reconciliation.csv",
+        "record_validation_report.csv", "total_customers.csv"]
+    assert all(r.difference == 0 for r in result["reconciliation"].collect())
     # Two appending runs double the database rows.
     assert batch.read_table_back(spark, db, "InsuranceTransactions").count() == 20
     assert result["claim_policy"].count() == 10
