@@ -68,6 +68,12 @@ SELECT previous_customers, retained_customers,
     AS customer_retention_rate
 FROM n"""
 
+MONTHLY_POLICY_CLAIM_KPIS_SQL = f"""{BRONZE_CTE}, m AS (SELECT *, {iso_date_sql('sale_date')} AS d FROM bronze)
+SELECT policy_id, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+  count(*) AS total_claims, CAST(sum(claim_amount) AS BIGINT) AS total_claim_amount,
+  avg(claim_amount) AS avg_claim_amount
+FROM m GROUP BY ALL"""
+
 MONTHLY_COHORT_RETENTION_SERIES_SQL = f"""{_CUSTOMER_MONTHS_SQL},
 x AS (SELECT a.year, a.month, a.customer_code,
         EXISTS (SELECT 1 FROM cm b WHERE b.customer_code = a.customer_code
@@ -214,6 +220,20 @@ def next_month_retention_series(claims: DataFrame) -> DataFrame:
     )
 
 
+def monthly_policy_figures(claims: DataFrame) -> DataFrame:
+    """Per policy id and sale month: claim rows, summed and mean amount.
+
+    The gold policy figures as a monthly series; one aggregation with a
+    map-side partial step.
+    """
+    d = iso_calendar_date("sale_date")
+    return claims.groupBy("policy_id", F.year(d).alias("year"), F.month(d).alias("month")).agg(
+        F.count(F.lit(1)).alias("total_claims"),
+        F.sum("claim_amount").cast("bigint").alias("total_claim_amount"),
+        F.avg("claim_amount").alias("avg_claim_amount"),
+    )
+
+
 # Jobs over a data root holding the policy_sales table.
 
 
@@ -294,3 +314,8 @@ def cohort_retention_rate(
 def monthly_cohort_retention_series(spark: SparkSession, root: str) -> DataFrame:
     """Next-month retention of distinct customers for every month."""
     return next_month_retention_series(bronze_claims(spark, root))
+
+
+def monthly_policy_claim_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Policy claim figures per sale month over bronze claim rows."""
+    return monthly_policy_figures(bronze_claims(spark, root))

@@ -83,6 +83,14 @@ SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, cou
        FILTER (WHERE revenue.revenue_amt < sale.final_premium_amt), 0) AS BIGINT) AS shortfall
 FROM m GROUP BY ALL"""
 
+LOSS_RATIO_BY_AGE_GROUP_SQL = f"""{DISTINCT_SALES_CTE},
+g AS (SELECT age_group, count(*) AS sales,
+        CAST(coalesce(sum(sale.final_premium_amt), 0) AS BIGINT) AS premium,
+        CAST(coalesce(sum({_CLAIM_SUM}), 0) AS BIGINT) AS claim_amount
+      FROM sales GROUP BY age_group)
+SELECT age_group, sales, premium, claim_amount,
+  CASE WHEN premium <> 0 THEN claim_amount / premium END AS loss_ratio FROM g"""
+
 CLAIMS_PER_SALE_DISTRIBUTION_SQL = f"""{DISTINCT_SALES_CTE}
 SELECT CAST(len(claims) AS INTEGER) AS n_claims, count(*) AS sales FROM sales GROUP BY 1"""
 
@@ -137,9 +145,9 @@ def revenue_growth(monthly: DataFrame) -> DataFrame:
     return j.select("year", "month", "revenue", "previous_revenue", growth.alias("growth_pct"))
 
 
-def loss_ratio_by_policy(sales: DataFrame) -> DataFrame:
-    """Per policy id: records, premiums written, claims paid and claims / premium."""
-    agg = sales.groupBy("policy_id").agg(
+def loss_ratio_by(sales: DataFrame, key: str = "policy_id") -> DataFrame:
+    """Per value of ``key``: records, premiums written, claims paid and claims / premium."""
+    agg = sales.groupBy(key).agg(
         F.count(F.lit(1)).alias("sales"),
         F.coalesce(F.sum("sale.final_premium_amt"), F.lit(0)).cast("bigint").alias("premium"),
         F.coalesce(F.sum(array_sum_non_null("claims")), F.lit(0)).cast("bigint").alias("claim_amount"),
@@ -244,7 +252,12 @@ def revenue_growth_month_over_month(spark: SparkSession, root: str) -> DataFrame
 
 def policy_loss_ratio(spark: SparkSession, root: str) -> DataFrame:
     """Premiums, claims and loss ratio per policy id."""
-    return loss_ratio_by_policy(distinct_sales(policy_sales(spark, root)))
+    return loss_ratio_by(distinct_sales(policy_sales(spark, root)), "policy_id")
+
+
+def loss_ratio_by_age_group(spark: SparkSession, root: str) -> DataFrame:
+    """Premiums, claims and loss ratio per age group label, each sale record once."""
+    return loss_ratio_by(distinct_sales(policy_sales(spark, root)), "age_group")
 
 
 def monthly_policy_revenue(spark: SparkSession, root: str) -> DataFrame:

@@ -25,6 +25,7 @@ CASES = [
     (kpis.retention_rate_by_period, kpis.RETENTION_RATE_BY_PERIOD_SQL),
     (kpis.cohort_retention_rate, kpis.COHORT_RETENTION_RATE_SQL),
     (kpis.monthly_cohort_retention_series, kpis.MONTHLY_COHORT_RETENTION_SERIES_SQL),
+    (kpis.monthly_policy_claim_kpis, kpis.MONTHLY_POLICY_CLAIM_KPIS_SQL),
 ]
 
 

@@ -14,6 +14,7 @@ CASES = [
     (revenue.product_line_revenue, revenue.PRODUCT_LINE_REVENUE_SQL),
     (revenue.revenue_premium_mismatch, revenue.REVENUE_PREMIUM_MISMATCH_SQL),
     (revenue.claims_per_sale_distribution, revenue.CLAIMS_PER_SALE_DISTRIBUTION_SQL),
+    (revenue.loss_ratio_by_age_group, revenue.LOSS_RATIO_BY_AGE_GROUP_SQL),
     (customers.customer_lifetime_value, customers.CUSTOMER_LIFETIME_VALUE_SQL),
     (customers.top_customers_by_revenue, customers.TOP_CUSTOMERS_BY_REVENUE_SQL),
     (customers.repeat_customer_rate_by_channel, customers.REPEAT_CUSTOMER_RATE_BY_CHANNEL_SQL),
