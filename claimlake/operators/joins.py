@@ -56,11 +56,15 @@ def attach_by_key(
     ``small``; otherwise NULL keys never match.
     """
     keys = list(keys)
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    n_rows, n_bytes = measured_size(small)
+    cached = small.persist(StorageLevel.MEMORY_AND_DISK)
+    n_rows, n_bytes = measured_size(cached)
+    fits = n_rows <= max_broadcast_rows and n_bytes <= max_broadcast_bytes
+    if not fits:
+        # Too large to keep: the shuffle join recomputes it instead.
+        cached.unpersist()
     renamed = {k: f"__key_{i}" for i, k in enumerate(keys)}
-    right = small.withColumnsRenamed(renamed)
-    if n_rows <= max_broadcast_rows and n_bytes <= max_broadcast_bytes:
+    right = (cached if fits else small).withColumnsRenamed(renamed)
+    if fits:
         right = F.broadcast(right)
     cond = None
     for k, rk in renamed.items():
