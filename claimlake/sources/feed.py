@@ -58,9 +58,20 @@ def spread_for_parsing(feed: DataFrame) -> DataFrame:
     return feed
 
 
+def is_complete_json(payload: Column) -> Column:
+    """Whether the whole text is one JSON object or array.
+
+    The record parser keeps the fields it read before a cut-off, so a
+    truncated line would otherwise pass as a record; reading the keys of an
+    object or the length of an array walks the whole text and fails on it.
+    """
+    return F.json_array_length(payload).isNotNull() | F.json_object_keys(payload).isNotNull()
+
+
 def parse_records(payload: Column) -> Column:
-    """The sale records of a line; NULL when the line is not JSON objects."""
-    return F.from_json(payload, RECORDS)
+    """The sale records of a line; NULL when the line is not complete JSON
+    objects (a single object reads as a one-element array)."""
+    return F.when(is_complete_json(payload), F.from_json(payload, RECORDS))
 
 
 def _mismatch(typed: Column, top: Column, leaves: Column) -> Column:
