@@ -91,3 +91,30 @@ def test_rejected_deliveries_load_no_rows(spark):
     names = {r.file_name for r in recs.select("file_name").distinct().collect()}
     accepted = {f"inbound/{name}.json" for name, _, reason, n in LINES if reason is None and n}
     assert names == accepted
+
+
+def test_merge_takes_feed_versions_and_keeps_history(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    history = spark.read.parquet(f"{root}/policy_sales.parquet").where(F.col("sale.sale_id").isNotNull())
+    latest = feed.latest_versions(spark.read.parquet(f"{root}/sale_feed.parquet"))
+    merged = feed.merge_feed_into_history(history, latest).cache()
+    hist_ids = {r[0] for r in history.select("sale.sale_id").distinct().collect()}
+    feed_ids = {r[0] for r in latest.select("sale_id").collect()}
+    rows = merged.collect()
+    assert len(rows) == len({r.sale_id for r in rows}) == len(hist_ids | feed_ids)
+    assert {r.sale_id for r in rows if r.source == "feed"} == feed_ids
+    from claimlake.schema import RECORD_FIELDS
+
+    def record(r):
+        return repr(tuple(r[c] for c in RECORD_FIELDS))
+
+    want = {r.sale_id: record(r) for r in latest.collect()}
+    hist_rows = {}
+    for r in history.collect():
+        hist_rows.setdefault(r.sale.sale_id, set()).add(record(r))
+    for r in rows:
+        rec = record(r)
+        if r.source == "feed":
+            assert rec == want[r.sale_id]
+        else:
+            assert rec in hist_rows[r.sale_id]
