@@ -5,9 +5,12 @@ identifier digest).  The graph is kept bipartite, item to key, so a key
 shared by many items costs one row per item instead of one per pair.
 Labels start as the item itself and the smallest label is propagated
 item -> key -> item until nothing changes; each round is two aggregations
-with map-side partial steps, and the labels are saved to the shared
-checkpoint folder after every round so the lineage stays short and a lost
-executor costs one round at most.
+with map-side partial steps.  Each round also lets every item take the
+label of its label (pointer jumping), which halves long chains, so the
+number of rounds grows with the logarithm of the longest chain rather than
+its length.  The labels are saved to the shared checkpoint folder after
+every round so the lineage stays short and a lost executor costs one round
+at most.
 """
 
 from __future__ import annotations
@@ -32,11 +35,18 @@ def connected_components(items: DataFrame, memberships: DataFrame, item: str, ke
     while True:
         key_min = links.join(labels, item).groupBy(key).agg(F.min("component").alias("_m"))
         offered = links.join(key_min, key).groupBy(item).agg(F.min("_m").alias("_offer"))
-        step = labels.join(offered, item, "left").select(
+        hop = labels.join(offered, item, "left").select(
             item,
             F.least("component", F.coalesce("_offer", "component")).alias("component"),
             (F.col("_offer") < F.col("component")).alias("_changed"),
         )
+        # Pointer jumping: an item also takes the current label of its label.
+        of_label = labels.select(F.col(item).alias("_l"), F.col("component").alias("_ll"))
+        step = hop.join(of_label, hop["component"] == of_label["_l"], "left").select(
+            item,
+            F.least("component", F.coalesce("_ll", "component")).alias("component"),
+            (F.col("_changed") | (F.col("_ll") < F.col("component"))).alias("_changed"),
+        )
         step = checkpoint_table(step)
         changed = step.where("_changed").limit(1).count()
         labels = step.drop("_changed")

@@ -38,6 +38,14 @@ def test_clusters_match_union_find(spark, data_dir):
         assert got == want
 
 
+def test_long_chain_is_one_cluster(spark):
+    # Made-up digests forming one chain 1-2-3-...-40 through alternating ids.
+    rows = [(i, f"t{(i + 1) // 2}", f"n{i // 2}") for i in range(1, 41)]
+    df = spark.createDataFrame(rows, "customer_code long, pan_digest string, aadhaar_digest string")
+    got = {r.customer_code: (r.cluster_id, r.cluster_size) for r in identity.identity_clusters_of(df).collect()}
+    assert got == {i: (1, 40) for i in range(1, 41)}
+
+
 def test_chain_links_three_codes(spark):
     # Made-up digests: 1 and 2 share a tax id, 2 and 3 share a national id.
     rows = [(1, "t1", "n1"), (2, "t1", "n2"), (3, "t3", "n2"), (4, None, None), (5, "t5", None)]
