@@ -18,10 +18,12 @@ arrival is processed.  Two modes exist:
   so each batch costs only its own rows.  The first arrival is then the
   copy of the earliest batch, which is exact when every source file holds
   one delivery and files are read in arrival order one per batch
-  (``max_files_per_trigger=1``); copies within one delivery are equal.  Reports that need distinct counts
-(customers per month, files per day) keep seen-pair tables the same way,
-so every figure is exact and the final answer is a roll-up of per-batch
-partial results.
+  (``max_files_per_trigger=1``); copies within one delivery are equal.
+
+Reports that need distinct counts (customers per month, files per day) keep
+seen-pair tables the same way, so every figure is exact and the final
+answer is a roll-up of per-batch partial results.  Anything a handler
+caches is released when its batch ends.
 """
 
 from __future__ import annotations
@@ -59,23 +61,43 @@ def _earlier_parts(spark: SparkSession, table: str, batch_id: int) -> DataFrame
     return spark.read.parquet(table).where(F.col("batch_id") < batch_id).drop("batch_id")
 
 
+class BatchCache:
+    """DataFrames cached while one micro-batch is handled, released at its end."""
+
+    def __init__(self) -> None:
+        self._held: list[DataFrame] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        df = df.persist()
+        self._held.append(df)
+        return df
+
+    def release(self) -> None:
+        for df in self._held:
+            df.unpersist()
+        self._held.clear()
+
+
 def _new_keys(spark: SparkSession, keys: DataFrame, table: str, batch_id: int) -> DataFrame:
-    """Keys of this batch not seen by earlier batches; records them as seen."""
+    """Keys of this batch not seen by earlier batches; records them as seen.
+
+    The new keys are read back from the partition just written, so they are
+    computed once and a replayed batch sees the same set.
+    """
     seen = _earlier_parts(spark, table, batch_id)
     fresh = keys if seen is None else keys.join(seen, keys.columns, "left_anti")
-    fresh = fresh.persist()
     _write_part(fresh, table, batch_id)
-    return fresh
+    return spark.read.parquet(f"{table}/batch_id={batch_id}")
 
 
-def first_arrivals(batch: DataFrame, state_root: str, batch_id: int) -> DataFrame:
+def first_arrivals(batch: DataFrame, state_root: str, batch_id: int, cache: BatchCache) -> DataFrame:
     """Stored lines of this batch whose (file_name, line_no) arrives for the first time.
 
     Among copies within the batch the earliest arrival is kept.
     """
     spark = batch.sparkSession
     earliest = batch.groupBy(*LINE_KEY).agg(F.min(F.struct("received_at", "payload")).alias("_v"))
-    earliest = earliest.select(*LINE_KEY, "_v.received_at", "_v.payload").persist()
+    earliest = cache.keep(earliest.select(*LINE_KEY, "_v.received_at", "_v.payload"))
     fresh = _new_keys(spark, earliest.select(*LINE_KEY), f"{state_root}/seen_lines", batch_id)
     return earliest.join(fresh, LINE_KEY, "left_semi")
 
@@ -119,11 +141,11 @@ def _read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 # Bronze rows and quarantine.
 
 
-def _arrivals(batch: DataFrame, out: str, batch_id: int, mode: str) -> DataFrame:
+def _arrivals(batch: DataFrame, out: str, batch_id: int, mode: str, cache: BatchCache) -> DataFrame:
     if mode == "state":
         return spread_for_parsing(batch)
     if mode == "exact":
-        return first_arrivals(batch, out, batch_id)
+        return first_arrivals(batch, out, batch_id, cache)
     raise ValueError(f"unknown first-arrival mode: {mode}")
 
 
@@ -131,11 +153,14 @@ def bronze_handler(out: str, mode: str = "exact") -> Callable[[DataFrame, int],
     """Per batch: bad first-arrival lines to the quarantine table, bronze rows to the bronze table."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = _arrivals(batch, out, batch_id, mode).persist()
-        bad = failed_lines(with_line_checks(lines), ["file_name", "line_no", "received_at"])
-        _write_part(bad, f"{out}/quarantine", batch_id)
-        _write_part(bronze_layer(explode_records(lines, keep=[])), f"{out}/bronze", batch_id)
-        lines.unpersist()
+        cache = BatchCache()
+        try:
+            lines = cache.keep(_arrivals(batch, out, batch_id, mode, cache))
+            bad = failed_lines(with_line_checks(lines), ["file_name", "line_no", "received_at"])
+            _write_part(bad, f"{out}/quarantine", batch_id)
+            _write_part(bronze_layer(explode_records(lines, keep=[])), f"{out}/bronze", batch_id)
+        finally:
+            cache.release()
 
     return handle
 
@@ -155,14 +180,18 @@ def policy_kpi_handler(out: str, mode: str = "exact") -> Callable[[DataFrame, in
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lines = _arrivals(batch, out, batch_id, mode)
-        bronze = bronze_layer(explode_records(lines, keep=[]))
-        part = bronze.groupBy("policy_id").agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.sum("claim_amount").cast("bigint").alias("amount"),
-            F.count("claim_amount").alias("amounts"),
-        )
-        _write_part(part, f"{out}/partials", batch_id)
+        cache = BatchCache()
+        try:
+            lines = _arrivals(batch, out, batch_id, mode, cache)
+            bronze = bronze_layer(explode_records(lines, keep=[]))
+            part = bronze.groupBy("policy_id").agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.sum("claim_amount").cast("bigint").alias("amount"),
+                F.count("claim_amount").alias("amounts"),
+            )
+            _write_part(part, f"{out}/partials", batch_id)
+        finally:
+            cache.release()
         current = policy_kpis_from_partials(spark.read.parquet(f"{out}/partials").drop("batch_id"))
         current.write.mode("overwrite").parquet(f"{out}/current/batch_id={batch_id}")
 
@@ -194,24 +223,29 @@ def stream_policy_kpis(spark: SparkSession, feed_path: str, out: str, mode: str
 def monthly_revenue_handler(out: str) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        recs = explode_records(first_arrivals(batch, out, batch_id), keep=[])
-        d = iso_calendar_date(F.col("sale.sale_date"))
-        recs = recs.select(
-            F.year(d).alias("year"), F.month(d).alias("month"), "customer_code", "revenue"
-        ).persist()
-        part = recs.groupBy("year", "month").agg(
-            F.count(F.lit(1)).alias("sales"),
-            F.sum("revenue.revenue_amt").cast("bigint").alias("revenue"),
-            F.count("revenue.revenue_amt").alias("revenues"),
-        )
-        pairs = recs.where(F.col("customer_code").isNotNull()).select("year", "month", "customer_code").distinct()
-        # NULL months are one group, so they are compared null-safely via a key.
-        keyed = pairs.select(F.coalesce(F.col("year") * 100 + F.col("month"), F.lit(-1)).alias("ym"), "customer_code")
-        fresh = _new_keys(spark, keyed, f"{out}/seen_customers", batch_id)
-        new_customers = fresh.groupBy("ym").agg(F.count(F.lit(1)).alias("new_customers"))
-        _write_part(part, f"{out}/partials", batch_id)
-        _write_part(new_customers, f"{out}/customer_partials", batch_id)
-        recs.unpersist()
+        cache = BatchCache()
+        try:
+            recs = explode_records(first_arrivals(batch, out, batch_id, cache), keep=[])
+            d = iso_calendar_date(F.col("sale.sale_date"))
+            recs = cache.keep(
+                recs.select(F.year(d).alias("year"), F.month(d).alias("month"), "customer_code", "revenue")
+            )
+            part = recs.groupBy("year", "month").agg(
+                F.count(F.lit(1)).alias("sales"),
+                F.sum("revenue.revenue_amt").cast("bigint").alias("revenue"),
+                F.count("revenue.revenue_amt").alias("revenues"),
+            )
+            pairs = recs.where(F.col("customer_code").isNotNull()).select("year", "month", "customer_code").distinct()
+            # NULL months are one group, so they are compared null-safely via a key.
+            keyed = pairs.select(
+                F.coalesce(F.col("year") * 100 + F.col("month"), F.lit(-1)).alias("ym"), "customer_code"
+            )
+            fresh = _new_keys(spark, keyed, f"{out}/seen_customers", batch_id)
+            new_customers = fresh.groupBy("ym").agg(F.count(F.lit(1)).alias("new_customers"))
+            _write_part(part, f"{out}/partials", batch_id)
+            _write_part(new_customers, f"{out}/customer_partials", batch_id)
+        finally:
+            cache.release()
 
     return handle
 
@@ -242,19 +276,23 @@ def stream_monthly_revenue(spark: SparkSession, feed_path: str, out: str, **kw)
 
 def late_arrivals_handler(out: str, late_days: int = 7, mode: str = "exact") -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = _arrivals(batch, out, batch_id, mode)
-        recs = explode_records(lines, keep=["received_at"])
-        d = iso_calendar_date(F.col("sale.sale_date"))
-        lag = F.datediff(utc_date("received_at"), d)
-        rows = recs.select(F.year(d).alias("year"), F.month(d).alias("month"), lag.alias("lag")).where(
-            F.col("year").isNotNull()
-        )
-        part = rows.groupBy("year", "month").agg(
-            F.count(F.lit(1)).alias("records"),
-            F.count(F.when(F.col("lag") > late_days, 1)).alias("late_records"),
-            F.max("lag").alias("max_lag_days"),
-        )
-        _write_part(part, f"{out}/partials", batch_id)
+        cache = BatchCache()
+        try:
+            lines = _arrivals(batch, out, batch_id, mode, cache)
+            recs = explode_records(lines, keep=["received_at"])
+            d = iso_calendar_date(F.col("sale.sale_date"))
+            lag = F.datediff(utc_date("received_at"), d)
+            rows = recs.select(F.year(d).alias("year"), F.month(d).alias("month"), lag.alias("lag")).where(
+                F.col("year").isNotNull()
+            )
+            part = rows.groupBy("year", "month").agg(
+                F.count(F.lit(1)).alias("records"),
+                F.count(F.when(F.col("lag") > late_days, 1)).alias("late_records"),
+                F.max("lag").alias("max_lag_days"),
+            )
+            _write_part(part, f"{out}/partials", batch_id)
+        finally:
+            cache.release()
 
     return handle
 
@@ -277,16 +315,19 @@ def stream_late_arrivals(spark: SparkSession, feed_path: str, out: str, mode: st
 def daily_arrivals_handler(out: str) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = with_line_checks(spread_for_parsing(batch)).select(
-            utc_date("received_at").alias("day"), "file_name", "reason"
-        ).persist()
-        part = rows.groupBy("day").agg(
-            F.count(F.lit(1)).alias("lines"), F.count("reason").alias("bad_lines")
-        )
-        fresh = _new_keys(spark, rows.select("day", "file_name").distinct(), f"{out}/seen_files", batch_id)
-        _write_part(part, f"{out}/partials", batch_id)
-        _write_part(fresh.groupBy("day").agg(F.count(F.lit(1)).alias("files")), f"{out}/file_partials", batch_id)
-        rows.unpersist()
+        cache = BatchCache()
+        try:
+            rows = cache.keep(
+                with_line_checks(spread_for_parsing(batch)).select(
+                    utc_date("received_at").alias("day"), "file_name", "reason"
+                )
+            )
+            part = rows.groupBy("day").agg(F.count(F.lit(1)).alias("lines"), F.count("reason").alias("bad_lines"))
+            fresh = _new_keys(spark, rows.select("day", "file_name").distinct(), f"{out}/seen_files", batch_id)
+            _write_part(part, f"{out}/partials", batch_id)
+            _write_part(fresh.groupBy("day").agg(F.count(F.lit(1)).alias("files")), f"{out}/file_partials", batch_id)
+        finally:
+            cache.release()
 
     return handle
 
