@@ -232,6 +232,32 @@ def claim_count_distribution(sales: DataFrame) -> DataFrame:
     )
 
 
+def sale_reports(raw: DataFrame, plans: DataFrame) -> dict[str, DataFrame]:
+    """Every sale-grain report over one shared copy of the distinct sales.
+
+    Removing exact copies is a shuffle of whole rows; a reporting run that
+    needs several of these reports pays it once: the distinct sales are
+    saved to the shared checkpoint folder and every report reads them.
+    """
+    from claimlake.sources.files import checkpoint_table
+
+    sales = checkpoint_table(distinct_sales(raw))
+    monthly = monthly_sales_revenue(sales)
+    return {
+        "monthly_revenue_by_sale": monthly,
+        "running_revenue_by_month": running_revenue(monthly),
+        "revenue_growth_month_over_month": revenue_growth(monthly),
+        "policy_loss_ratio": loss_ratio_by(sales, "policy_id"),
+        "loss_ratio_by_age_group": loss_ratio_by(sales, "age_group"),
+        "monthly_policy_revenue": revenue_by_policy_month(sales),
+        "channel_monthly_mix": channel_mix(sales),
+        "weekday_weekend_revenue": day_type_revenue(sales),
+        "product_line_revenue": product_line_figures(sales, plans),
+        "revenue_premium_mismatch": premium_shortfall_by_month(sales),
+        "claims_per_sale_distribution": claim_count_distribution(sales),
+    }
+
+
 # Jobs over a data root holding the policy_sales and policy_plans tables.
 
 

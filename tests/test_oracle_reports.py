@@ -70,3 +70,13 @@ def test_transactions_table_round_trip(spark, root):
     from claimlake.plans import layers
 
     assert_same(batch.transactions_db_append(spark, root), duck(root), layers.BRONZE_CLAIMS_SQL)
+
+
+def test_shared_sale_reports_equal_the_jobs(spark, root):
+    from oracle import rows_of_spark
+
+    shared = revenue.sale_reports(
+        spark.read.parquet(f"{root}/policy_sales.parquet"), spark.read.parquet(f"{root}/policy_plans.parquet")
+    )
+    for name, df in shared.items():
+        assert rows_of_spark(df) == rows_of_spark(getattr(revenue, name)(spark, root)), name
