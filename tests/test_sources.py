@@ -60,3 +60,15 @@ def test_jdbc_append_doubles_and_overwrite_replaces(spark):
     assert back.count() == 4 and back.where(F.col("label").isNull()).count() == 2
     write_jdbc(df, db.url, "t", db.properties, mode="overwrite")
     assert read_table_back(spark, db, "t").count() == 2
+
+
+def test_json_input_gives_the_same_bronze(spark, data_dir, tmp_path):
+    from claimlake.plans.layers import bronze_layer
+    from oracle import rows_of_spark
+
+    sales = spark.read.parquet(f"{data_dir}/odd/policy_sales.parquet")
+    # One JSON document holding an array of every record, as files are delivered.
+    records = [json.loads(line) for line in sales.toJSON().collect()]
+    path = _write(tmp_path / "sales.json", json.dumps(records))
+    from_json = read_nested_json(spark, path)
+    assert rows_of_spark(bronze_layer(from_json)) == rows_of_spark(bronze_layer(sales))
