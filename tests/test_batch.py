@@ -58,3 +58,10 @@ def test_silver_csv_keeps_empty_text_and_trims(spark, tmp_path):
     no_policy = [r for r in rows if r.sale_id == "0"]
     assert no_policy and no_policy[0].policy_id == "" and no_policy[0].city == "East"
     assert {r.age for r in rows} == {"30", "45", "7", "0"}
+
+
+def test_empty_table_exports_a_header_only_file(spark, tmp_path):
+    df = spark.createDataFrame([], "a int, b string")
+    path = export_named_csv(df, str(tmp_path / "empty"), "e.csv")
+    assert open(path).read().strip() == "a,b"
+    assert os.listdir(str(tmp_path / "empty")) == ["e.csv"]

@@ -72,3 +72,10 @@ def test_json_input_gives_the_same_bronze(spark, data_dir, tmp_path):
     path = _write(tmp_path / "sales.json", json.dumps(records))
     from_json = read_nested_json(spark, path)
     assert rows_of_spark(bronze_layer(from_json)) == rows_of_spark(bronze_layer(sales))
+
+
+def test_truncated_whole_file_gives_one_empty_record(spark, tmp_path):
+    # A made-up file cut off in the middle of its second record.
+    text = json.dumps([{"customer_code": 1}, {"customer_code": 2}])[:-8]
+    rows = read_nested_json(spark, _write(tmp_path / "t.json", text)).collect()
+    assert len(rows) == 1 and all(v is None for v in rows[0])
