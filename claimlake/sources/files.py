@@ -1,7 +1,7 @@
 """File and database sources and sinks.
 
 * ``read_nested_json``  whole-file or line-delimited JSON under a declared schema
-* ``write_csv``         a table as CSV part files with a header, replacing output
+* ``write_csv``         a table as CSV part files with a header
 * ``export_named_csv``  a table as exactly one CSV file under a stable name
 * ``write_jdbc``        append (or replace) rows in a relational table
 * ``cache_table`` / ``checkpoint_table``  reuse a layer across many readers
@@ -37,8 +37,12 @@ def read_nested_json(
     return reader.json(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bool = True, **options) -> None:
-    """Writes CSV part files with a header, one per partition, in parallel."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", header: bool = True, **options) -> None:
+    """Writes CSV part files with a header, one per partition, in parallel.
+
+    An existing ``path`` is an error unless the caller asks for
+    ``mode="overwrite"`` to replace earlier output.
+    """
     writer = df.write.mode(mode).option("header", header)
     for k, v in options.items():
         writer = writer.option(k, v)
