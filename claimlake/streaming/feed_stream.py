@@ -37,6 +37,7 @@ from claimlake.functions.dates import iso_calendar_date, utc_date
 from claimlake.plans.layers import bronze_layer
 from claimlake.schema import RECORD_FIELDS
 from claimlake.sources.feed import explode_records, failed_lines, spread_for_parsing, with_line_checks
+from claimlake.sources.files import checkpoint_table
 from claimlake.workdir import new_work_dir
 
 FEED_SCHEMA = "file_name string, line_no int, received_at timestamp, payload string"
@@ -348,52 +349,66 @@ def stream_daily_arrivals(spark: SparkSession, feed_path: str, out: str, **kw) -
 # Upsert of the latest version per sale id.
 
 
-def upsert_handler(out: str) -> Callable[[DataFrame, int], None]:
-    """Per batch: the newest version per sale id within the batch, merged with
-    the table version written by the previous batch into a new version."""
+UPSERT_BUCKETS = 64
+
+
+def upsert_handler(out: str, buckets: int = UPSERT_BUCKETS) -> Callable[[DataFrame, int], None]:
+    """Per batch: the newest version per sale id within the batch, merged into
+    the target table in place.
+
+    The table is partitioned by a hash bucket of the sale id.  A batch reads
+    only the buckets its sale ids fall in, keeps the newest version per sale
+    id among those rows and its own, and replaces just those buckets
+    (dynamic partition overwrite).  The merged buckets are first saved to
+    the shared checkpoint folder, because a table cannot be overwritten
+    while it is being read.  Taking the newest version is idempotent, so a
+    batch replayed after a failure, even after a partial replace, gives the
+    same table.
+    """
     order = ["received_at", "file_name", "line_no", "_pos"]
+    table_path = f"{out}/table"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        recs = explode_records(batch, position="_pos").where(F.col("sale.sale_id").isNotNull())
-        incoming = recs.select(F.col("sale.sale_id").alias("sale_id"), F.struct(*order, *RECORD_FIELDS).alias("_v"))
-        previous = _latest_version(spark, f"{out}/table", before=batch_id)
-        if previous is not None:
-            prev = previous.select("sale_id", F.struct(*[F.col(c) for c in ["received_at", "file_name", "line_no"]],
-                                                       F.col("_pos"), *RECORD_FIELDS).alias("_v"))
-            incoming = incoming.unionByName(prev)
-        best = incoming.groupBy("sale_id").agg(F.max("_v").alias("_v"))
-        table = best.select("sale_id", *[F.col("_v").getField(c).alias(c) for c in order], *[
-            F.col("_v").getField(c).alias(c) for c in RECORD_FIELDS
-        ])
-        table.write.mode("overwrite").parquet(f"{out}/table/version={batch_id}")
+        recs = explode_records(spread_for_parsing(batch), position="_pos").where(F.col("sale.sale_id").isNotNull())
+        incoming = recs.select(
+            F.col("sale.sale_id").alias("sale_id"), F.struct(*order, *RECORD_FIELDS).alias("_v")
+        ).withColumn("bucket", F.pmod(F.xxhash64("sale_id"), F.lit(buckets)).cast("int"))
+        cache = BatchCache()
+        try:
+            incoming = cache.keep(incoming)
+            if _exists(spark, table_path):
+                # At most ``buckets`` values.
+                touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
+                current = spark.read.parquet(table_path).where(F.col("bucket").isin(touched))
+                incoming = incoming.unionByName(
+                    current.select("sale_id", F.struct(*order, *RECORD_FIELDS).alias("_v"), "bucket")
+                )
+            best = incoming.groupBy("sale_id", "bucket").agg(F.max("_v").alias("_v"))
+            merged = best.select(
+                "sale_id",
+                *[F.col("_v").getField(c).alias(c) for c in order],
+                *[F.col("_v").getField(c).alias(c) for c in RECORD_FIELDS],
+                "bucket",
+            )
+            merged = checkpoint_table(merged)
+            (
+                merged.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("bucket")
+                .parquet(table_path)
+            )
+        finally:
+            cache.release()
 
     return handle
 
 
-def _latest_version(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    if not _exists(spark, table):
-        return None
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(table)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            v = int(name.split("=", 1)[1])
-            if before is None or v < before:
-                versions.append(v)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table}/version={max(versions)}")
-
-
 def stream_upsert(spark: SparkSession, feed_path: str, out: str, **kw) -> DataFrame:
+    """Runs the upsert stream and returns the target table."""
     run_feed_stream(spark, feed_path, out, upsert_handler(out), **kw)
-    latest = _latest_version(spark, f"{out}/table")
     cols = ["sale_id", "received_at", "file_name", "line_no", *RECORD_FIELDS]
-    return latest.select(*cols)
+    return spark.read.parquet(f"{out}/table").select(*cols)
 
 
 # Jobs over a data root holding the sale_feed table.

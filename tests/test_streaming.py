@@ -136,3 +136,14 @@ def test_state_store_mode_with_one_delivery_per_file(spark, feed_rows, tmp_path,
     _per_delivery_files(small, str(src))
     got = runner(spark, str(src), str(tmp_path / "out"), mode="state", max_files_per_trigger=1)
     assert rows_of_spark(got) == rows_of_spark(batch_equivalent(small))
+
+
+def test_replayed_upsert_batch_is_idempotent(spark, feed_rows, tmp_path):
+    out = str(tmp_path / "upsert")
+    handle = fs.upsert_handler(out, buckets=8)
+    first, second = feed_rows.randomSplit([0.5, 0.5], seed=3)
+    handle(first, 0)
+    handle(second, 1)
+    handle(second, 1)
+    got = spark.read.parquet(f"{out}/table").select(*feed.LATEST_FEED_COLUMNS)
+    assert rows_of_spark(got) == rows_of_spark(feed.latest_versions(feed_rows))
