@@ -13,7 +13,8 @@ arrival is processed.  Two modes exist:
 * ``exact`` (default): within a batch the earliest copy is kept, and keys
   seen by earlier batches are removed with an anti-join against the
   seen-key table that the earlier batches wrote.  Correct for any layout of
-  the source folder, but each batch reads the keys of all earlier batches.
+  the source folder; the seen keys are bucketed by file name, so a batch
+  reads only the buckets of the files it holds.
 * ``state``: Spark's state store drops keys seen before (``dropDuplicates``),
   so each batch costs only its own rows.  The first arrival is then the
   copy of the earliest batch, which is exact when every source file holds
@@ -55,13 +56,6 @@ def _write_part(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
 
-def _earlier_parts(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before ``batch_id``; None when there are none yet."""
-    if not _exists(spark, table):
-        return None
-    return spark.read.parquet(table).where(F.col("batch_id") < batch_id).drop("batch_id")
-
-
 class BatchCache:
     """DataFrames cached while one micro-batch is handled, released at its end."""
 
@@ -79,16 +73,33 @@ class BatchCache:
         self._held.clear()
 
 
-def _new_keys(spark: SparkSession, keys: DataFrame, table: str, batch_id: int) -> DataFrame:
+SEEN_BUCKETS = 256
+
+
+def _new_keys(
+    spark: SparkSession, keys: DataFrame, table: str, batch_id: int, bucket_by: str, buckets: int = SEEN_BUCKETS
+) -> DataFrame:
     """Keys of this batch not seen by earlier batches; records them as seen.
 
+    Seen keys are partitioned by a hash bucket of ``bucket_by``, so a batch
+    reads only the buckets of its own keys instead of every key seen so far.
     The new keys are read back from the partition just written, so they are
     computed once and a replayed batch sees the same set.
     """
-    seen = _earlier_parts(spark, table, batch_id)
-    fresh = keys if seen is None else keys.join(seen, keys.columns, "left_anti")
-    _write_part(fresh, table, batch_id)
-    return spark.read.parquet(f"{table}/batch_id={batch_id}")
+    columns = keys.columns
+    keyed = keys.withColumn("bucket", F.pmod(F.xxhash64(bucket_by), F.lit(buckets)).cast("int"))
+    fresh = keyed
+    if _exists(spark, table):
+        # At most ``buckets`` values.
+        touched = [r[0] for r in keyed.select("bucket").distinct().collect()]
+        seen = (
+            spark.read.parquet(table)
+            .where((F.col("batch_id") < batch_id) & F.col("bucket").isin(touched))
+            .select(*columns, "bucket")
+        )
+        fresh = keyed.join(seen, [*columns, "bucket"], "left_anti")
+    fresh.write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/batch_id={batch_id}")
+    return spark.read.parquet(f"{table}/batch_id={batch_id}").select(*columns)
 
 
 def first_arrivals(batch: DataFrame, state_root: str, batch_id: int, cache: BatchCache) -> DataFrame:
@@ -99,7 +110,7 @@ def first_arrivals(batch: DataFrame, state_root: str, batch_id: int, cache: Batc
     spark = batch.sparkSession
     earliest = batch.groupBy(*LINE_KEY).agg(F.min(F.struct("received_at", "payload")).alias("_v"))
     earliest = cache.keep(earliest.select(*LINE_KEY, "_v.received_at", "_v.payload"))
-    fresh = _new_keys(spark, earliest.select(*LINE_KEY), f"{state_root}/seen_lines", batch_id)
+    fresh = _new_keys(spark, earliest.select(*LINE_KEY), f"{state_root}/seen_lines", batch_id, "file_name")
     return earliest.join(fresh, LINE_KEY, "left_semi")
 
 
@@ -241,7 +252,7 @@ def monthly_revenue_handler(out: str) -> Callable[[DataFrame, int], None]:
             keyed = pairs.select(
                 F.coalesce(F.col("year") * 100 + F.col("month"), F.lit(-1)).alias("ym"), "customer_code"
             )
-            fresh = _new_keys(spark, keyed, f"{out}/seen_customers", batch_id)
+            fresh = _new_keys(spark, keyed, f"{out}/seen_customers", batch_id, "customer_code")
             new_customers = fresh.groupBy("ym").agg(F.count(F.lit(1)).alias("new_customers"))
             _write_part(part, f"{out}/partials", batch_id)
             _write_part(new_customers, f"{out}/customer_partials", batch_id)
@@ -324,7 +335,9 @@ def daily_arrivals_handler(out: str) -> Callable[[DataFrame, int], None]:
                 )
             )
             part = rows.groupBy("day").agg(F.count(F.lit(1)).alias("lines"), F.count("reason").alias("bad_lines"))
-            fresh = _new_keys(spark, rows.select("day", "file_name").distinct(), f"{out}/seen_files", batch_id)
+            fresh = _new_keys(
+                spark, rows.select("day", "file_name").distinct(), f"{out}/seen_files", batch_id, "file_name"
+            )
             _write_part(part, f"{out}/partials", batch_id)
             _write_part(fresh.groupBy("day").agg(F.count(F.lit(1)).alias("files")), f"{out}/file_partials", batch_id)
         finally:
