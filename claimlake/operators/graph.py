@@ -33,7 +33,11 @@ def connected_components(items: DataFrame, memberships: DataFrame, item: str, ke
     links = checkpoint_table(links)
     labels = checkpoint_table(items.select(item).distinct().withColumn("component", F.col(item)))
     while True:
-        key_min = links.join(labels, item).groupBy(key).agg(F.min("component").alias("_m"))
+        # Saved before it is joined back, so that adaptive execution can split a
+        # key shared by very many items.
+        key_min = checkpoint_table(
+            links.join(labels, item).groupBy(key).agg(F.min("component").alias("_m"))
+        )
         offered = links.join(key_min, key).groupBy(item).agg(F.min("_m").alias("_offer"))
         hop = labels.join(offered, item, "left").select(
             item,

@@ -1,24 +1,28 @@
 """Joining a small per-key table onto a large table.
 
 A per-key aggregate (one row per key) is usually small, but its size grows
-with the number of distinct keys, so it is broadcast only after its row count
-and byte size have been measured (one small aggregation over the side that
-is then kept for the join).  Beyond the limit the join is a shuffle join; adaptive
-query execution then splits partitions of hot keys on the large side, so a
-key holding a large share of the rows does not end up in a single task.
+with the number of distinct keys, so it is saved first and its row count and
+byte size are measured.  Within the limits it is broadcast.  Beyond them the
+join is a shuffle join over the saved table: because neither side is then
+already partitioned by an aggregation, adaptive execution can split the
+partitions of hot keys on the large side, so a key holding a large share of
+the rows does not end up in a single task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimlake.sources.files import checkpoint_table
+
 DEFAULT_BROADCAST_ROWS = 1_000_000
-DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 def measured_size(df: DataFrame) -> tuple[int, int]:
@@ -56,20 +60,17 @@ def attach_by_key(
     ``small``; otherwise NULL keys never match.
     """
     keys = list(keys)
-    cached = small.persist(StorageLevel.MEMORY_AND_DISK)
-    n_rows, n_bytes = measured_size(cached)
-    fits = n_rows <= max_broadcast_rows and n_bytes <= max_broadcast_bytes
-    if not fits:
-        # Too large to keep: the shuffle join recomputes it instead.
-        cached.unpersist()
-    renamed = {k: f"__key_{i}" for i, k in enumerate(keys)}
-    right = (cached if fits else small).withColumnsRenamed(renamed)
-    if fits:
+    saved = checkpoint_table(small)
+    n_rows, n_bytes = measured_size(saved)
+    # Names that occur on neither side keep the join free of ambiguity, even
+    # when both sides come from the same table.
+    names = {c: f"__right_{i}" for i, c in enumerate(small.columns)}
+    right = saved.toDF(*names.values())
+    if n_rows <= max_broadcast_rows and n_bytes <= max_broadcast_bytes:
         right = F.broadcast(right)
-    cond = None
-    for k, rk in renamed.items():
-        c = big[k].eqNullSafe(right[rk]) if null_safe else big[k] == right[rk]
-        cond = c if cond is None else cond & c
-    joined = big.join(right, cond, how)
-    extra = [c for c in small.columns if c not in keys]
-    return joined.select(*[big[c] for c in big.columns], *[right[c] for c in extra])
+    own = {c: F.col(f"`{c}`") for c in big.columns}
+    matches = [own[k].eqNullSafe(F.col(names[k])) if null_safe else own[k] == F.col(names[k]) for k in keys]
+    joined = big.join(right, reduce(and_, matches), how)
+    if how in ("left_semi", "left_anti"):
+        return joined
+    return joined.select(*own.values(), *[F.col(names[c]).alias(c) for c in small.columns if c not in keys])
