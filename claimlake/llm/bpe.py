@@ -180,9 +180,15 @@ def decode_texts(encoded: DataFrame, ranks: bytes) -> DataFrame:
     return encoded.mapInArrow(run, f"{kinds}, decoded binary")
 
 
-def encoded_digests(docs: DataFrame, ranks: bytes | None = None) -> DataFrame:
-    """Encodes and decodes every text: number of ids, digest of the ids, digest of the decoded bytes."""
+def encoded_with_digests(docs: DataFrame, ranks: bytes | None = None, keep_ids: bool = True) -> DataFrame:
+    """Encodes every text and decodes the ids again.
+
+    Gives the number of ids, the digest of the ids as little-endian unsigned
+    32-bit integers, the digest of the decoded bytes, and the ids themselves
+    unless ``keep_ids`` is false.
+    """
     ranks = ranks or read_ranks()
+    names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", *["ids"] * keep_ids]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,16 +202,17 @@ def encoded_digests(docs: DataFrame, ranks: bytes | None = None) -> DataFrame:
                     pa.array(np.diff(starts), pa.int64()),
                     pa.array([hashlib.sha256(flat[a:b]).hexdigest() for a, b in spans], pa.string()),
                     pa.array([hashlib.sha256(d.as_buffer()).hexdigest() for d in decode_ids(ids, ranks)], pa.string()),
+                    *[ids] * keep_ids,
                 ],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+                names,
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return encode_texts(docs, ranks).mapInArrow(
-        run, f"doc_id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+        run, f"doc_id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * keep_ids
     )
 
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of every document's ids and of the text decoded from them."""
-    return encoded_digests(read_table(spark, root, "documents"))
+    return encoded_with_digests(read_table(spark, root, "documents"), keep_ids=False)
