@@ -4,7 +4,7 @@
 * ``write_csv``         a table as CSV part files with a header
 * ``export_named_csv``  a table as exactly one CSV file under a stable name
 * ``write_jdbc``        append (or replace) rows in a relational table
-* ``cache_table`` / ``checkpoint_table``  reuse a layer across many readers
+* ``cache_table`` / ``checkpoint_table`` / ``saved_table``  reuse a layer across many readers
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.schema import SALE_RECORD
-from claimlake.workdir import shared_root
+from claimlake.workdir import new_work_dir, shared_root
 
 
 def read_nested_json(
@@ -153,3 +153,15 @@ def checkpoint_table(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def saved_table(df: DataFrame, label: str) -> DataFrame:
+    """Saves a layer as compressed Parquet in the shared folder and reads it from there.
+
+    Like a checkpoint it survives the loss of executors.  It takes less room
+    when rows hold text, and later steps read only the columns that they use.
+    The folder stays until the shared folder is cleared.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
