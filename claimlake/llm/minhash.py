@@ -11,8 +11,8 @@ Pairs stay few in large buckets.  Texts with equal sets are one class from the
 start.  Then each member of a bucket is compared with a handful of pivots,
 which joins large groups of near copies at the cost of a few pairs per member.
 Afterwards only members that are still in different components, and whose set
-sizes allow the wanted similarity, are compared with each other, so no link
-between components is lost.
+sizes and estimates allow the wanted similarity, are compared with each other,
+so no link between components is lost.
 """
 
 from __future__ import annotations
@@ -174,15 +174,19 @@ def could_link(a: str, b: str, setting: MinHash) -> Column:
     )
 
 
+def linked(a: str, b: str, setting: MinHash) -> Column:
+    """Two full shingle sets reach the wanted similarity."""
+    # 100 * common >= percent * union, with the union written out.
+    return (100 + setting.percent) * F.size(F.array_intersect(a, b)) >= setting.percent * (F.size(a) + F.size(b))
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, setting: MinHash) -> DataFrame:
     """The (``a``, ``b``) pairs whose full shingle sets reach the wanted similarity."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct()
     texts = attach_by_key(docs, wanted, ["_id"], how="left_semi").dropDuplicates(["_id"])
     sets = checkpoint_table(full_sets(texts, setting.shingle))
     of_a, of_b = (sets.select(F.col("_id").alias(k), F.col("shingles").alias(f"set_{k}")) for k in "ab")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - common
-    return pairs.join(of_a, "a").join(of_b, "b").where(100 * common >= setting.percent * union).select("a", "b")
+    return pairs.join(of_a, "a").join(of_b, "b").where(linked("set_a", "set_b", setting)).select("a", "b")
 
 
 def _components(classes: DataFrame, links: DataFrame) -> DataFrame:
@@ -237,8 +241,7 @@ def near_duplicate_components(
     links = checkpoint_table(confirmed(checkpoint_table(with_signatures(to_pivots)), docs, setting))
     found = _components(classes, links)
 
-    # What is still apart within a bucket: members are compared across
-    # components, by size class, as sets further apart in size cannot link.
+    # What is still apart within a bucket is compared across components.
     labelled = attach_by_key(
         members.select(F.col("first_id").alias("_id"), "bucket"), found, ["_id"]
     ).select("_id", "bucket", F.coalesce("component", "_id").alias("component"))
@@ -248,24 +251,31 @@ def near_duplicate_components(
         .where("_low != _high")
         .select("bucket")
     )
-    step = math.log(100 / setting.percent)
     left = checkpoint_table(
-        attach_by_key(labelled, apart, ["bucket"], how="left_semi")
-        .join(thin.withColumnRenamed("first_id", "_id"), "_id")
-        .withColumn("size_class", F.floor(F.log("n_shingles") / step + 1e-9))
+        attach_by_key(labelled, apart, ["bucket"], how="left_semi").join(
+            classes.select(F.col("first_id").alias("_id"), "n_shingles", "packed", "buckets"), "_id"
+        )
     )
-    near = left.withColumn("size_class", F.explode(F.array(*[F.col("size_class") + k for k in (-1, 0, 1)])))
-    across = (
-        left.alias("x")
-        .join(near.alias("y"), ["bucket", "size_class"])
-        .where((F.col("x._id") < F.col("y._id")) & (F.col("x.component") != F.col("y.component")))
-        .where(could_link("x", "y", setting))
-        .select(F.col("x._id").alias("a"), F.col("y._id").alias("b"))
-        .distinct()
+
+    def rivals(rows: DataFrame) -> tuple[DataFrame, DataFrame, Column]:
+        a, b = rows.alias("x"), rows.alias("y")
+        met = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component"))
+        return a, b, met & could_link("x", "y", setting)
+
+    a, b, met = rivals(left)
+    with_rival = a.join(b, met, "left_semi").select("_id").distinct()
+    sets = full_sets(attach_by_key(docs, with_rival, ["_id"], how="left_semi").dropDuplicates(["_id"]), setting.shingle)
+    a, b, met = rivals(left.join(checkpoint_table(sets), "_id"))
+    # A pair that shares several buckets is looked at in the first of them, and
+    # confirmed inside the join, so that only links come out of it.
+    once = F.get(F.array_intersect("x.buckets", "y.buckets"), F.lit(0)) == F.col("x.bucket")
+    across = checkpoint_table(
+        a.join(b, met & (F.col("x._id") < F.col("y._id")) & once & linked("x.shingles", "y.shingles", setting)).select(
+            F.col("x._id").alias("a"), F.col("y._id").alias("b")
+        )
     )
-    across = checkpoint_table(across)
     if not across.isEmpty():
-        links = checkpoint_table(links.union(confirmed(across, docs, setting)))
+        links = checkpoint_table(links.union(across))
         found = _components(classes, links)
     whole = attach_by_key(
         classes.select("set_key", "n_shingles", F.col("first_id").alias("_id")), found, ["_id"]
