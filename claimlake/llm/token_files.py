@@ -57,6 +57,16 @@ def _tokenizer(content: str) -> Tokenizer:
     return tokenizer
 
 
+@lru_cache(maxsize=1)
+def _token_sizes(content: str) -> np.ndarray:
+    """The bytes that each id stands for; a byte-level token has one character per byte."""
+    vocabulary = _tokenizer(content).get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    for token, number in vocabulary.items():
+        sizes[number] = len(token)
+    return sizes
+
+
 def _units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Texts cut before white space that follows a visible ASCII character, and each text's first unit.
 
@@ -81,17 +91,41 @@ def encode_batch(texts: pa.Array, content: str, end_id: int) -> tuple[np.ndarray
     """
     units, firsts = _units(pc.fill_null(texts, ""))
     coded = units.dictionary_encode()
-    found = _tokenizer(content).encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)
-    spelled = [e.ids for e in found]
-    sizes = np.array([len(x) for x in spelled], np.int64)
-    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-    lists = pa.ListArray.from_arrays(offsets, pa.array(np.fromiter((i for x in spelled for i in x), np.int32, offsets[-1])))
-    which = coded.indices
-    ids = lists.take(which).flatten().to_numpy(zero_copy_only=False)
-    before = np.concatenate([[0], np.cumsum(sizes[which.to_numpy(zero_copy_only=False)])])[firsts]
+    lists = _encode_units(coded.dictionary, content)
+    ids = lists.take(coded.indices).flatten().to_numpy(zero_copy_only=False)
+    sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False)[coded.indices.to_numpy(zero_copy_only=False)]
+    before = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])[firsts]
     return np.insert(ids, before[1:], end_id), np.diff(before) + 1
 
 
+def _encode_units(units: pa.Array, content: str, run_bytes: int = 1 << 16) -> pa.ListArray:
+    """The ids of each unit.
+
+    Units that begin with white space and end with a visible ASCII character
+    may stand behind one another in any order, so many are encoded in one call;
+    the bytes of the ids tell where each unit ends.  Others are encoded alone.
+    """
+    tokenizer, token_sizes = _tokenizer(content), _token_sizes(content)
+    joins = pc.match_substring_regex(units.cast(pa.binary()), r"(?s)^[\x09-\x0D\x20].*[\x21-\x7E]$")
+    joins = joins.to_numpy(zero_copy_only=False)
+    sizes = pc.binary_length(units).to_numpy(zero_copy_only=False).astype(np.int64)
+    group = np.where(joins, np.cumsum(sizes * joins) // run_bytes, -1 - np.arange(len(units)))
+    order = np.argsort(group, kind="stable")
+    starts = np.flatnonzero(np.diff(group[order], prepend=np.iinfo(np.int64).min))
+    arranged = units.take(pa.array(order)).to_pylist()
+    runs = ["".join(arranged[a:b]) for a, b in zip(starts, [*starts[1:], len(units)], strict=True)]
+    found = [np.empty(0, np.int64)]
+    for k in range(0, len(runs), 32):
+        found += [np.array(e.ids, np.int64) for e in tokenizer.encode_batch_fast(runs[k : k + 32], add_special_tokens=False)]
+    ids = np.concatenate(found)
+    # Where the bytes of the ids reach the end of a unit, its ids end.
+    ends = np.searchsorted(np.cumsum(token_sizes[ids]), np.cumsum(sizes[order])) + 1
+    offsets = np.concatenate([[0], np.where(np.cumsum(sizes[order]) > 0, ends, 0)]).astype(np.int32)
+    back = np.empty(len(units), np.int64)
+    back[order] = np.arange(len(units))
+    return pa.ListArray.from_arrays(offsets, pa.array(ids.astype(np.int32))).take(pa.array(back))
+
+
 def pack(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Control bytes and data bytes of the ranks."""
     ranks = ranks.astype("<u4")
@@ -139,7 +173,7 @@ def ids_by_frequency(docs: DataFrame, content: str, end_id: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
         for batch in batches:
-            for part in slices_by_bytes(batch, "text", 16 << 20):
+            for part in slices_by_bytes(batch, "text"):
                 total += np.bincount(encode_batch(part["text"], content, end_id)[0], minlength=size)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
@@ -170,7 +204,7 @@ def write_token_files(docs: DataFrame, folder: str, content: str, by_frequency:
         total = 0
         with new_part(folder, ".ids") as (path, stream):
             for batch in batches:
-                for part in slices_by_bytes(batch, "text", 16 << 20):
+                for part in slices_by_bytes(batch, "text"):
                     ids, sizes = encode_batch(part["text"], content, end_id)
                     write_block(stream, part["doc_id"].to_numpy(), sizes, ranks[ids])
                     total += len(ids)
