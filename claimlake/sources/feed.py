@@ -61,17 +61,21 @@ def spread_for_parsing(feed: DataFrame) -> DataFrame:
 def is_complete_json(payload: Column) -> Column:
     """Whether the whole text is one JSON object or array.
 
-    The record parser keeps the fields it read before a cut-off, so a
-    truncated line would otherwise pass as a record; reading the keys of an
-    object or the length of an array walks the whole text and fails on it.
+    The record parser stops at the end of the first value and keeps the fields
+    it read before a cut-off.  Wrapped in an array and in an object, the line
+    must be exactly one element, which any text after the value prevents.
     """
-    return F.json_array_length(payload).isNotNull() | F.json_object_keys(payload).isNotNull()
+    return (
+        payload.rlike(r"^\s*[\[{]")
+        & F.coalesce(F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1, F.lit(False))
+        & F.coalesce(F.size(F.json_object_keys(F.concat(F.lit('{"p":'), payload, F.lit("}")))) == 1, F.lit(False))
+    )
 
 
 def parse_records(payload: Column) -> Column:
     """The sale records of a line; NULL when the line is not complete JSON
     objects (a single object reads as a one-element array)."""
-    return F.when(is_complete_json(payload), F.from_json(payload, RECORDS))
+    return F.when(is_complete_json(payload), F.from_json(payload, RECORDS, {"allowSingleQuotes": "false"}))
 
 
 def _mismatch(typed: Column, top: Column, leaves: Column) -> Column:

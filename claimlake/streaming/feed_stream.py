@@ -33,12 +33,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimlake.functions.dates import iso_calendar_date, utc_date
 from claimlake.plans.layers import bronze_layer
 from claimlake.schema import RECORD_FIELDS
 from claimlake.sources.feed import explode_records, failed_lines, spread_for_parsing, with_line_checks
-from claimlake.sources.files import checkpoint_table
 from claimlake.workdir import new_work_dir
 
 FEED_SCHEMA = "file_name string, line_no int, received_at timestamp, payload string"
@@ -92,14 +92,16 @@ def _new_keys(
     if _exists(spark, table):
         # At most ``buckets`` values.
         touched = [r[0] for r in keyed.select("bucket").distinct().collect()]
+        # A batch without new keys leaves no data file, so the schema is given.
         seen = (
-            spark.read.parquet(table)
+            spark.read.schema(T.StructType([*keyed.schema.fields, T.StructField("batch_id", T.LongType())]))
+            .parquet(table)
             .where((F.col("batch_id") < batch_id) & F.col("bucket").isin(touched))
             .select(*columns, "bucket")
         )
         fresh = keyed.join(seen, [*columns, "bucket"], "left_anti")
     fresh.write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/batch_id={batch_id}")
-    return spark.read.parquet(f"{table}/batch_id={batch_id}").select(*columns)
+    return spark.read.schema(keyed.schema).parquet(f"{table}/batch_id={batch_id}").select(*columns)
 
 
 def first_arrivals(batch: DataFrame, state_root: str, batch_id: int, cache: BatchCache) -> DataFrame:
@@ -205,7 +207,7 @@ def policy_kpi_handler(out: str, mode: str = "exact") -> Callable[[DataFrame, in
         finally:
             cache.release()
         current = policy_kpis_from_partials(spark.read.parquet(f"{out}/partials").drop("batch_id"))
-        current.write.mode("overwrite").parquet(f"{out}/current/batch_id={batch_id}")
+        current.write.mode("overwrite").parquet(f"{out}/current")
 
     return handle
 
@@ -233,6 +235,9 @@ def stream_policy_kpis(spark: SparkSession, feed_path: str, out: str, mode: str
 
 
 def monthly_revenue_handler(out: str) -> Callable[[DataFrame, int], None]:
+    """Per batch: partial sums per sale month, then the current figures in
+    ``<out>/current``, rewritten from all partials."""
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         cache = BatchCache()
@@ -258,6 +263,7 @@ def monthly_revenue_handler(out: str) -> Callable[[DataFrame, int], None]:
             _write_part(new_customers, f"{out}/customer_partials", batch_id)
         finally:
             cache.release()
+        monthly_revenue_from_partials(spark, out).write.mode("overwrite").parquet(f"{out}/current")
 
     return handle
 
@@ -372,16 +378,15 @@ def upsert_handler(out: str, buckets: int = UPSERT_BUCKETS) -> Callable[[DataFra
     The table is partitioned by a hash bucket of the sale id.  A batch reads
     only the buckets its sale ids fall in, keeps the newest version per sale
     id among those rows and its own, and replaces just those buckets
-    (dynamic partition overwrite).  The merged buckets are first saved to
-    the shared checkpoint folder, because a table cannot be overwritten
-    while it is being read.  Taking the newest version is idempotent, so a
-    batch replayed after a failure, even after a partial replace, gives the
-    same table.
+    (dynamic partition overwrite).  That replacement is not one step, so the
+    merged buckets are first saved whole to ``<out>/pending/batch_id=N``.  If
+    the batch is replayed after a stop, a complete pending folder is published
+    again as it is, and nothing is merged with a half-replaced table.
     """
     order = ["received_at", "file_name", "line_no", "_pos"]
     table_path = f"{out}/table"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, pending: str) -> None:
         spark = batch.sparkSession
         recs = explode_records(spread_for_parsing(batch), position="_pos").where(F.col("sale.sale_id").isNotNull())
         incoming = recs.select(
@@ -398,28 +403,42 @@ def upsert_handler(out: str, buckets: int = UPSERT_BUCKETS) -> Callable[[DataFra
                     current.select("sale_id", F.struct(*order, *RECORD_FIELDS).alias("_v"), "bucket")
                 )
             best = incoming.groupBy("sale_id", "bucket").agg(F.max("_v").alias("_v"))
-            merged = best.select(
+            best.select(
                 "sale_id",
                 *[F.col("_v").getField(c).alias(c) for c in order],
                 *[F.col("_v").getField(c).alias(c) for c in RECORD_FIELDS],
                 "bucket",
-            )
-            merged = checkpoint_table(merged)
-            (
-                merged.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("bucket")
-                .parquet(table_path)
-            )
+            ).write.mode("overwrite").parquet(pending)
         finally:
             cache.release()
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        pending = f"{out}/pending/batch_id={batch_id}"
+        if not _exists(spark, f"{pending}/_SUCCESS"):
+            merge(batch, pending)
+        (
+            spark.read.parquet(pending)
+            .drop("batch_id")
+            .repartition("bucket")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(table_path)
+        )
+
     return handle
 
 
-def stream_upsert(spark: SparkSession, feed_path: str, out: str, **kw) -> DataFrame:
-    """Runs the upsert stream and returns the target table."""
-    run_feed_stream(spark, feed_path, out, upsert_handler(out), **kw)
+def stream_upsert(
+    spark: SparkSession, feed_path: str, out: str, buckets: int = UPSERT_BUCKETS, **kw
+) -> DataFrame:
+    """Runs the upsert stream and returns the target table.
+
+    A batch rewrites the buckets that it touches, so a large table wants more
+    ``buckets``; their number must stay the same for one ``out``.
+    """
+    run_feed_stream(spark, feed_path, out, upsert_handler(out, buckets), **kw)
     cols = ["sale_id", "received_at", "file_name", "line_no", *RECORD_FIELDS]
     return spark.read.parquet(f"{out}/table").select(*cols)
 

@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from claimlake.plans import feed
+from claimlake.sources.feed import with_line_checks
 
 # Feed lines made up for the test, one per fault or accepted variation.
 _OK = '{"customer_code": 1, "age": 30, "policy_id": "P1", "sale": {"sale_id": 7, "sale_date": "2023-01-02"}, "claims": [1, 2]}'
@@ -118,3 +119,13 @@ def test_merge_takes_feed_versions_and_keeps_history(spark, data_dir):
             assert rec == want[r.sale_id]
         else:
             assert rec in hist_rows[r.sale_id]
+
+
+def test_text_after_a_record_is_not_json(spark):
+    # Lines made up for this test.
+    bad = ['{"age": 3} trailing words', '{"age": 3}{"age": 4}', "{'age': 3}", '{"age": 3}] [', '{"age": 3}, {"age": 4}']
+    good = ['{"age": 3}', '  [{"age": 3}, {"age": 4}] ', "{}"]
+    rows = spark.createDataFrame([(x,) for x in bad + good], "payload string")
+    reasons = {r["payload"]: r["reason"] for r in with_line_checks(rows).collect()}
+    assert [reasons[x] for x in bad] == ["not_json"] * len(bad)
+    assert [reasons[x] for x in good] == [None] * len(good)

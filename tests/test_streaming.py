@@ -147,3 +147,40 @@ def test_replayed_upsert_batch_is_idempotent(spark, feed_rows, tmp_path):
     handle(second, 1)
     got = spark.read.parquet(f"{out}/table").select(*feed.LATEST_FEED_COLUMNS)
     assert rows_of_spark(got) == rows_of_spark(feed.latest_versions(feed_rows))
+
+
+HANDLERS = [
+    fs.bronze_handler,
+    fs.policy_kpi_handler,
+    fs.monthly_revenue_handler,
+    fs.late_arrivals_handler,
+    fs.daily_arrivals_handler,
+]
+
+
+@pytest.mark.parametrize("make", HANDLERS, ids=lambda h: h.__name__)
+def test_batch_of_redelivered_lines_changes_nothing_and_the_next_one_works(spark, feed_rows, tmp_path, make):
+    lines = feed_rows.where("line_no <= 3").limit(60).cache()
+    handle = make(str(tmp_path))
+    for batch_id, batch in enumerate([lines, lines, lines.withColumn("line_no", F.col("line_no") + 1000)]):
+        handle(batch, batch_id)
+    lines.unpersist()
+
+
+@pytest.mark.parametrize("runner", [fs.stream_policy_kpis, fs.stream_monthly_revenue])
+def test_current_folder_holds_exactly_the_current_figures(spark, feed_rows, tmp_path, runner):
+    got = _run_in_two_parts(spark, feed_rows, tmp_path, runner)
+    assert rows_of_spark(spark.read.parquet(str(tmp_path / "out/current"))) == rows_of_spark(got)
+
+
+def test_upsert_replay_restores_a_bucket_lost_while_it_was_replaced(spark, feed_rows, tmp_path):
+    out = str(tmp_path)
+    handle = fs.upsert_handler(out, buckets=4)
+    handle(feed_rows.where("line_no <= 20"), 0)
+    handle(feed_rows.where("line_no > 20"), 1)
+    # The state after a stop between removing an old bucket and moving the new one in.
+    (tmp_path / "table/bucket=2").rename(tmp_path / "lost")
+    handle(feed_rows.where("line_no > 20"), 1)
+    got = spark.read.parquet(f"{out}/table").select("sale_id", "received_at", "file_name", "line_no")
+    want = feed.latest_versions(feed_rows).select(*got.columns)
+    assert rows_of_spark(got) == rows_of_spark(want)
