@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 from claimlake.llm.shared_files import new_part, opened
 from claimlake.llm.words import slices_by_bytes
 from claimlake.operators.joins import attach_by_key
-from claimlake.sources.files import checkpoint_table
+from claimlake.sources.files import checkpoint_table, saved_table
 from claimlake.sources.tables import read_table
 from claimlake.workdir import new_work_dir
 
@@ -76,7 +76,10 @@ def _units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
     space = (data == 32) | ((data >= 9) & (data <= 13))
     visible = (data > 32) & (data < 127)
-    cuts = np.union1d(np.flatnonzero(visible[:-1] & space[1:]) + 1, ends - ends[0])
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = visible[:-1] & space[1:]
+    cut[ends - ends[0]] = True
+    cuts = np.flatnonzero(cut)
     offsets = pa.py_buffer(cuts.astype(np.int32))
     return pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, offsets, pa.py_buffer(data)]), np.searchsorted(
         cuts, ends - ends[0]
@@ -162,7 +165,22 @@ def read_blocks(stream: BinaryIO) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
         yield names, sizes, unpack(control, np.frombuffer(stream.read(size), np.uint8), count)
 
 
-def ids_by_frequency(docs: DataFrame, content: str, end_id: int) -> np.ndarray:
+def encode_documents(docs: DataFrame, content: str, end_id: int = 2) -> DataFrame:
+    """(``doc_id``, ``ids``) of every text, closed by ``end_id`` and saved, as two steps read them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices_by_bytes(batch, "text"):
+                ids, sizes = encode_batch(part["text"], content, end_id)
+                offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(offsets, pa.array(ids.astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([part["doc_id"], lists], ["doc_id", "ids"])
+
+    named = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id"), "text")
+    return saved_table(named.mapInArrow(run, "doc_id bigint, ids array<int>"), "encoded")
+
+
+def ids_by_frequency(encoded: DataFrame, content: str, end_id: int = 2) -> np.ndarray:
     """All ids of the vocabulary, the most frequent first, ties by id.
 
     Each task sends its count of each id, so what reaches the driver is no
@@ -173,30 +191,26 @@ def ids_by_frequency(docs: DataFrame, content: str, end_id: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
         for batch in batches:
-            for part in slices_by_bytes(batch, "text"):
-                total += np.bincount(encode_batch(part["text"], content, end_id)[0], minlength=size)
+            total += np.bincount(batch["ids"].flatten().to_numpy(zero_copy_only=False), minlength=size)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
 
     totals = np.zeros(size, np.int64)
-    for row in docs.select("text").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n")).collect():
+    for row in encoded.select("ids").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n")).collect():
         totals[row[0]] = row[1]
     return np.argsort(-totals, kind="stable")
 
 
-def write_token_files(docs: DataFrame, folder: str, content: str, by_frequency: np.ndarray, end_id: int = 2) -> DataFrame:
-    """Writes the texts' ids in ascending order of ``doc_id`` and returns the table of files.
+def write_token_files(encoded: DataFrame, folder: str, by_frequency: np.ndarray) -> DataFrame:
+    """Writes the ids of all documents in ascending order of ``doc_id`` and returns the table of files.
 
-    That table has ``part`` (the files' order), ``path`` and ``n_ids``.  Texts
-    are dealt out by ranges of ``doc_id``, so every task writes one file.
-    Documents with equal ids stand in any order, those without an id come first.
+    That table has ``part`` (the files' order), ``path`` and ``n_ids``.
+    Documents are dealt out by ranges of ``doc_id``, so every task writes one
+    file.  Documents with equal ids stand in any order, those without an id
+    come first.
     """
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (
-        docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id"), "text")
-        .repartitionByRange(tasks, "doc_id")
-        .sortWithinPartitions("doc_id")
-    )
+    tasks = int(encoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = encoded.repartitionByRange(tasks, "doc_id").sortWithinPartitions("doc_id")
     ranks = np.empty(len(by_frequency), np.int64)
     ranks[by_frequency] = np.arange(len(by_frequency))
 
@@ -204,10 +218,10 @@ def write_token_files(docs: DataFrame, folder: str, content: str, by_frequency:
         total = 0
         with new_part(folder, ".ids") as (path, stream):
             for batch in batches:
-                for part in slices_by_bytes(batch, "text"):
-                    ids, sizes = encode_batch(part["text"], content, end_id)
-                    write_block(stream, part["doc_id"].to_numpy(), sizes, ranks[ids])
-                    total += len(ids)
+                ids = batch["ids"].flatten().to_numpy(zero_copy_only=False)
+                sizes = pc.list_value_length(batch["ids"]).to_numpy(zero_copy_only=False)
+                write_block(stream, batch["doc_id"].to_numpy(), sizes, ranks[ids])
+                total += len(ids)
         yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "path": [path], "n_ids": [total]})
 
     return checkpoint_table(ordered.mapInArrow(write, "part bigint, path string, n_ids bigint"))
@@ -242,9 +256,10 @@ def read_token_files(files: DataFrame, by_frequency: np.ndarray) -> DataFrame:
 
 def token_files(spark: SparkSession, root: str) -> DataFrame:
     """Writes all documents as token files, reads them back, and gives each document's place and checksum."""
-    docs, content, end_id = read_table(spark, root, "documents").select("doc_id", "text"), read_tokenizer(), 2
-    by_frequency = ids_by_frequency(docs, content, end_id)
-    files = write_token_files(docs, new_work_dir(spark, "token-ids"), content, by_frequency, end_id)
+    content = read_tokenizer()
+    encoded = encode_documents(read_table(spark, root, "documents"), content)
+    by_frequency = ids_by_frequency(encoded, content)
+    files = write_token_files(encoded, new_work_dir(spark, "token-ids"), by_frequency)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("path", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("_before"))
 
