@@ -22,10 +22,10 @@ def test_bronze_is_narrow(spark, root):
 def test_gold_joins_once_and_never_shuffles_bronze(spark, root):
     plan = _plan(layers.gold_claim_policy(spark, root))
     assert plan.count("BroadcastHashJoin") + plan.count("SortMergeJoin") + plan.count("ShuffledHashJoin") == 1
-    # The only shuffle is that of the per-policy aggregation (the cached
-    # aggregate's own plan is printed beside it, so it may appear twice).
+    # The per-policy figures are saved before the join, so what is left of the
+    # plan must not shuffle at all.
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    assert exchanges and all("hashpartitioning(policy_id" in line for line in exchanges)
+    assert not exchanges
 
 
 def test_figures_scan_reads_only_needed_columns(spark, root):
