@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.dates import iso_calendar_date, month_index
+from claimlake.operators.transforms import filter_period
 from claimlake.plans.layers import bronze_claims
 from claimlake.sqlparts import BRONZE_CTE, iso_date_sql
 
@@ -158,7 +159,7 @@ def retention_rate(
 
 def period_lookup(monthly: DataFrame, year: int, month: int) -> DataFrame:
     """The row of one month of a monthly table, or no row; year and month are its key."""
-    return monthly.where(_is_month(year, month)).limit(1)
+    return filter_period(monthly, year, month).limit(1)
 
 
 def cohort_retention(

@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 from claimlake.operators.joins import attach_by_key
 from claimlake.operators.transforms import (
     add_load_date,
+    cast_columns,
     dedupe_rows,
     explode_array,
     fill_nulls,
     flatten_structs,
     hash_columns,
     scrub_text,
+    select_columns,
 )
 from claimlake.schema import (
     BRONZE_COLUMNS,
@@ -128,7 +130,7 @@ def silver_layer(bronze: DataFrame, as_of: str | None = None) -> DataFrame:
     letters, digits and space replaced by a space (``-7`` gives ``' 7'``).
     """
     return (
-        bronze.select(*SILVER_COLUMNS[:-1])
+        bronze.transform(lambda d: select_columns(d, SILVER_COLUMNS[:-1]))
         .transform(lambda d: add_load_date(d, as_of))
         .transform(fill_nulls)
         .transform(dedupe_rows)
@@ -143,11 +145,12 @@ def policy_claim_figures(claims: DataFrame, key: str = "policy_id") -> DataFrame
     combined per task before anything is shuffled.  A NULL key is its own
     group.
     """
-    return claims.groupBy(key).agg(
+    figures = claims.groupBy(key).agg(
         F.count(F.lit(1)).alias("total_claims"),
-        F.sum("claim_amount").cast("bigint").alias("total_claim_amount"),
+        F.sum("claim_amount").alias("total_claim_amount"),
         F.avg("claim_amount").alias("avg_claim_amount"),
     )
+    return cast_columns(figures, {"total_claim_amount": "bigint"})
 
 
 def attach_policy_figures(

@@ -144,7 +144,7 @@ def validation_counts(raw: DataFrame) -> DataFrame:
     sums = [F.coalesce(F.sum(F.when(c, n)), F.lit(0)).cast("bigint").alias(k) for k, c in flags.items()]
     totals = grouped.agg(
         *sums,
-        (F.sum(n) - F.count(F.lit(1))).cast("bigint").alias("exact_duplicate"),
+        F.coalesce(F.sum(n) - F.count(F.lit(1)), F.lit(0)).cast("bigint").alias("exact_duplicate"),
         F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("rows"),
     )
     return totals.unpivot("rows", VALIDATION_RULES, "rule", "violations").select(

@@ -60,8 +60,7 @@ def _replace_file(spark: SparkSession, src: str, dst: str) -> None:
     """Moves ``src`` onto ``dst``, replacing an earlier ``dst`` in one step."""
     jvm, conf, fs, src_p = _jvm_fs(spark, src)
     dst_p = jvm.org.apache.hadoop.fs.Path(dst)
-    fs.mkdirs(dst_p.getParent())
-    if src_p.toUri().getScheme() in (None, "file") or fs.getScheme() == "file":
+    if fs.getScheme() == "file":
         # On the local file system, rename the bare file through the raw file
         # system so no checksum side files follow it; a local rename replaces
         # the target atomically.
@@ -78,26 +77,41 @@ def _replace_file(spark: SparkSession, src: str, dst: str) -> None:
     fc.rename(src_p, dst_p, opts)
 
 
+def replace_folder(spark: SparkSession, src: str, dst: str) -> None:
+    """Puts the complete folder ``src`` in the place of ``dst``, on the same file system.
+
+    What stood at ``dst`` is kept beside it as ``<dst>-replaced-<unique name>``.
+    A run that stops between the two renames leaves no ``dst``, but both folders.
+    """
+    jvm, _conf, fs, dst_p = _jvm_fs(spark, dst)
+    moves = [(src, dst)]
+    if fs.exists(dst_p):
+        moves.insert(0, (dst, f"{dst}-replaced-{uuid.uuid4().hex[:12]}"))
+    for a, b in moves:
+        if not fs.rename(*(jvm.org.apache.hadoop.fs.Path(p) for p in (a, b))):
+            raise OSError(f"could not move {a} to {b}")
+
+
 def export_named_csv(
     df: DataFrame,
     folder: str,
     name: str,
-    staging_root: str | None = None,
     **options,
 ) -> str:
     """Delivers ``df`` as exactly one CSV file ``<folder>/<name>`` with a header.
 
     The rows are gathered into one partition only for the final write (a
     shuffle, not a coalesce, so the upstream work stays parallel).  The file
-    is written completely into a private staging folder first and then moved
-    over the earlier delivery, so readers never see a half-written file and a
-    stopped run leaves the previous delivery in place.  No marker or checksum
+    is written completely into a private staging folder inside ``folder``,
+    hence on the same file system, and then moved over the earlier delivery,
+    so readers never see a half-written file and a stopped run leaves the
+    previous delivery in place.  No marker or checksum
     file is left beside the delivered file.  Meant for report-sized results:
     a single file is written by a single task.
     """
     spark = df.sparkSession
-    staging_root = staging_root or shared_root(spark)
-    staging = f"{staging_root.rstrip('/')}/csv-staging-{uuid.uuid4().hex[:12]}"
+    # Spark's readers pass over names that begin with an underscore.
+    staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
     jvm, _conf, fs, staging_p = _jvm_fs(spark, staging)
     try:
         write_csv(df.repartition(1), staging, mode="errorifexists", **options)

@@ -2,7 +2,7 @@ import os
 
 from claimlake.plans import batch, layers
 from claimlake.plans.batch import DELIVERIES
-from claimlake.sources.files import export_named_csv
+from claimlake.sources.files import export_named_csv, write_jdbc
 from golden import golden_sales
 
 
@@ -65,3 +65,28 @@ def test_empty_table_exports_a_header_only_file(spark, tmp_path):
     path = export_named_csv(df, str(tmp_path / "empty"), "e.csv")
     assert open(path).read().strip() == "a,b"
     assert os.listdir(str(tmp_path / "empty")) == ["e.csv"]
+
+
+def test_delivery_to_another_file_system_than_the_checkpoint_folder(spark, tmp_path):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.outbound.link./d", f"file://{tmp_path}")
+    df = spark.createDataFrame([(1, "x")], "a int, b string")
+    for _ in range(2):
+        export_named_csv(df, "viewfs://outbound/d/new/report", "r.csv")
+    assert (tmp_path / "new/report/r.csv").read_text() == "a,b\n1,x\n"
+    assert [f for f in os.listdir(tmp_path / "new/report") if not f.startswith(".")] == ["r.csv"]
+
+
+def test_line_breaks_stay_in_their_text(spark, tmp_path):
+    rows = [("1", "two\nlines"), ("2", "a\r\nb"), ("3", "")]
+    path = export_named_csv(spark.createDataFrame(rows, "a string, b string"), str(tmp_path), "t.csv", **batch.CSV_OPTIONS)
+    assert sorted(map(tuple, batch.read_delivered_csv(spark, path, ["a", "b"]).collect())) == rows
+
+
+def test_tables_are_read_back_in_parts_with_rows_that_lack_a_key(spark):
+    db = batch.in_process_database()
+    df = spark.createDataFrame([(i if i % 5 else None, str(i)) for i in range(-20, 20)], "id bigint, label string")
+    write_jdbc(df, db.url, "parts", db.properties)
+    back = batch.read_table_back(spark, db, "parts", key="id")
+    assert back.rdd.getNumPartitions() == db.connections
+    assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
+    assert batch.table_row_count(spark, db, "parts") == 40

@@ -81,10 +81,12 @@ def test_store_ingest_writes_records_and_quarantine(spark, tmp_path):
 
 def test_merge_is_repeatable(spark, data_dir, tmp_path):
     root = f"{data_dir}/odd"
-    a = feed.sales_upsert_from_feed(spark, root, out=str(tmp_path / "m"))
-    b = feed.sales_upsert_from_feed(spark, root, out=str(tmp_path / "m"))
-    assert a.count() == a.select("sale_id").distinct().count()
-    assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+    first = feed.sales_upsert_from_feed(spark, root, out=str(tmp_path / "m")).collect()
+    feed.sales_upsert_from_feed(spark, root, out=str(tmp_path / "m"))
+    # The table keeps its path, which holds the newest version alone.
+    table = spark.read.parquet(str(tmp_path / "m" / "current"))
+    assert table.count() == table.select("sale_id").distinct().count()
+    assert sorted(map(str, first)) == sorted(map(str, table.collect()))
 
 
 def test_rejected_deliveries_load_no_rows(spark):
@@ -97,8 +99,9 @@ def test_rejected_deliveries_load_no_rows(spark):
 def test_merge_takes_feed_versions_and_keeps_history(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     history = spark.read.parquet(f"{root}/policy_sales.parquet").where(F.col("sale.sale_id").isNotNull())
-    latest = feed.latest_versions(spark.read.parquet(f"{root}/sale_feed.parquet"))
-    merged = feed.merge_feed_into_history(history, latest).cache()
+    lines = spark.read.parquet(f"{root}/sale_feed.parquet")
+    latest = feed.latest_versions(lines)
+    merged = feed.merge_feed_into_history(history, feed.sale_versions(lines)).cache()
     hist_ids = {r[0] for r in history.select("sale.sale_id").distinct().collect()}
     feed_ids = {r[0] for r in latest.select("sale_id").collect()}
     rows = merged.collect()

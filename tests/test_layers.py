@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimlake.plans import kpis, layers
+from claimlake.plans.quality import VALIDATION_RULES, validation_counts
 from claimlake.schema import BRONZE_COLUMNS, SILVER_COLUMNS
 from golden import golden_sales
 
@@ -149,3 +150,8 @@ def test_broadcast_only_within_byte_limit(spark):
             assert out.count() == 30
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_validation_of_an_empty_table_lists_every_rule_with_0(spark):
+    counts = validation_counts(golden_sales(spark).limit(0)).collect()
+    assert {r["rule"] for r in counts} == set(VALIDATION_RULES) and all(r["violations"] == 0 for r in counts)
