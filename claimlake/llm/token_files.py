@@ -68,16 +68,20 @@ def _token_sizes(content: str) -> np.ndarray:
 
 
 def _units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Texts cut before white space that follows a visible ASCII character, and each text's first unit.
+    """Texts cut before ASCII white space that follows any other character, and each text's first unit.
 
     The byte-level pattern never joins the two, so units are encoded alone.
+    There is no cut after control characters and white space outside ASCII.
     """
     ends = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, texts.offset * 4).astype(np.int64)
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
     space = (data == 32) | ((data >= 9) & (data <= 13))
-    visible = (data > 32) & (data < 127)
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = visible[:-1] & space[1:]
+    last = np.flatnonzero((data[:-1] > 32) & (data[:-1] != 127) & space[1:])
+    # The characters not to cut after, by their last bytes in UTF-8.
+    byte, before, first = data[last], data[last - 1], data[last - 2]
+    blank = (before == 0xC2) & (byte <= 0xA0) | np.isin(before, (0x80, 0x81, 0x9A)) & np.isin(first, (0xE1, 0xE2, 0xE3))
+    cut[last[(byte < 128) | ~blank] + 1] = True
     cut[ends - ends[0]] = True
     cuts = np.flatnonzero(cut)
     offsets = pa.py_buffer(cuts.astype(np.int32))
@@ -104,12 +108,11 @@ def encode_batch(texts: pa.Array, content: str, end_id: int) -> tuple[np.ndarray
 def _encode_units(units: pa.Array, content: str, run_bytes: int = 1 << 16) -> pa.ListArray:
     """The ids of each unit.
 
-    Units that begin with white space and end with a visible ASCII character
-    may stand behind one another in any order, so many are encoded in one call;
+    Units that begin with white space and end with another character may stand behind one another in any order, so many are encoded in one call;
     the bytes of the ids tell where each unit ends.  Others are encoded alone.
     """
     tokenizer, token_sizes = _tokenizer(content), _token_sizes(content)
-    joins = pc.match_substring_regex(units.cast(pa.binary()), r"(?s)^[\x09-\x0D\x20].*[\x21-\x7E]$")
+    joins = pc.match_substring_regex(units, r"(?s)^[\x09-\x0D\x20].*[^\x00-\x20\x7F-\x{A0}\pZ]$")
     joins = joins.to_numpy(zero_copy_only=False)
     sizes = pc.binary_length(units).to_numpy(zero_copy_only=False).astype(np.int64)
     group = np.where(joins, np.cumsum(sizes * joins) // run_bytes, -1 - np.arange(len(units)))
@@ -170,7 +173,7 @@ def encode_documents(docs: DataFrame, content: str, end_id: int = 2) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices_by_bytes(batch, "text"):
+            for part in slices_by_bytes(batch, "text", 4 << 20):
                 ids, sizes = encode_batch(part["text"], content, end_id)
                 offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(offsets, pa.array(ids.astype(np.int32)))
