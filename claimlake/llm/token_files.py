@@ -108,8 +108,9 @@ def encode_batch(texts: pa.Array, content: str, end_id: int) -> tuple[np.ndarray
 def _encode_units(units: pa.Array, content: str, run_bytes: int = 1 << 16) -> pa.ListArray:
     """The ids of each unit.
 
-    Units that begin with white space and end with another character may stand behind one another in any order, so many are encoded in one call;
-    the bytes of the ids tell where each unit ends.  Others are encoded alone.
+    Units that begin with white space and end with another character may stand
+    behind one another in any order, so many are encoded in one call; the bytes
+    of the ids tell where each unit ends.  Others are encoded alone.
     """
     tokenizer, token_sizes = _tokenizer(content), _token_sizes(content)
     joins = pc.match_substring_regex(units, r"(?s)^[\x09-\x0D\x20].*[^\x00-\x20\x7F-\x{A0}\pZ]$")
