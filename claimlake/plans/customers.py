@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.arrays import array_sum_non_null
 from claimlake.functions.dates import layout_calendar_date, month_index
-from claimlake.functions.text import label_or_unknown
+from claimlake.functions.text import canonical_text, label_or_unknown, strip_ws, upper_ascii
+from claimlake.operators.joins import attach_by_key
 from claimlake.operators.sequence import sequence_within_groups
 from claimlake.plans.revenue import distinct_sales
-from claimlake.sources.tables import policy_sales
-from claimlake.sqlparts import DISTINCT_SALES_CTE, layout_date_sql
+from claimlake.sources.files import checkpoint_table
+from claimlake.sources.tables import policy_plans, policy_sales
+from claimlake.sqlparts import CANONICAL_CITY_SQL, DISTINCT_SALES_CTE, layout_date_sql
 
 # DuckDB reference SQL stating what each job returns.
 CUSTOMER_LIFETIME_VALUE_SQL = f"""{DISTINCT_SALES_CTE},
@@ -69,6 +71,26 @@ FROM s WHERE sale_date_parsed IS NOT NULL
 WINDOW w AS (PARTITION BY customer_code ORDER BY sale_date_parsed, sale_id)"""
 
 
+POLICY_CROSS_SELL_SQL = """
+WITH h AS (SELECT DISTINCT s.customer_code, p.policy_id FROM policy_sales s JOIN policy_plans p ON upper(trim(s.policy_id)) = p.policy_id
+           WHERE s.customer_code IS NOT NULL),
+n AS (SELECT policy_id, count(*) AS holders FROM h GROUP BY 1),
+c AS (SELECT a.policy_id, b.policy_id AS other_policy_id, count(*) AS customers
+      FROM h a JOIN h b ON a.customer_code = b.customer_code AND a.policy_id <> b.policy_id GROUP BY ALL)
+SELECT c.policy_id, other_policy_id, customers, customers / a.holders AS confidence,
+  customers / a.holders / (b.holders / (SELECT count(DISTINCT customer_code) FROM h)) AS lift
+FROM c JOIN n a ON a.policy_id = c.policy_id JOIN n b ON b.policy_id = other_policy_id"""
+
+CUSTOMER_PROFILE_HISTORY_SQL = f"""
+WITH c AS (SELECT customer_code, {layout_date_sql('sale.sale_date')} AS d, sale.sale_id AS id, {CANONICAL_CITY_SQL} AS city, age_group
+           FROM policy_sales WHERE customer_code IS NOT NULL AND age_group IS NOT NULL),
+p AS (SELECT * FROM c WHERE d IS NOT NULL AND city <> ''
+      QUALIFY row_number() OVER (PARTITION BY customer_code, d ORDER BY id DESC NULLS LAST, city DESC, age_group DESC) = 1),
+s AS (SELECT * FROM p QUALIFY (city, age_group) IS DISTINCT FROM lag((city, age_group)) OVER (PARTITION BY customer_code ORDER BY d))
+SELECT customer_code, city AS canonical_city, age_group, d AS valid_from,
+  lead(d) OVER (PARTITION BY customer_code ORDER BY d) - 1 AS valid_to FROM s"""
+
+
 def lifetime_value(sales: DataFrame) -> DataFrame:
     """Per customer: records, revenue, claims paid, net value, first and last sale date."""
     d = layout_calendar_date(F.col("sale.sale_date"))
@@ -182,7 +204,80 @@ def sale_sequence(raw: DataFrame) -> DataFrame:
     )
 
 
-# Jobs over a data root holding the policy_sales table.
+def cross_sell(raw: DataFrame, plans: DataFrame) -> DataFrame:
+    """Per ordered pair of policies: customers who hold both, their share of the first one's holders, and the lift.
+
+    A customer's policies form a set no longer than the catalog.  Equal sets
+    are counted first, and pairs are made from the different sets only.
+    """
+    rows = raw.where("customer_code IS NOT NULL").select("customer_code", upper_ascii(strip_ws("policy_id")).alias("policy_id"))
+    held = attach_by_key(rows, plans.select("policy_id").distinct(), ["policy_id"], how="left_semi")
+    sets = checkpoint_table(
+        held.groupBy("customer_code")
+        .agg(F.array_sort(F.collect_set("policy_id")).alias("held"))
+        .groupBy("held")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    everyone = sets.agg(F.sum("n")).first()[0]
+    single = sets.select("held", "n", F.explode("held").alias("policy_id"))
+    holders = single.groupBy("policy_id").agg(F.sum("n").alias("holders"))
+    pairs = (
+        single.select("n", "policy_id", F.explode("held").alias("other_policy_id"))
+        .where("policy_id != other_policy_id")
+        .groupBy("policy_id", "other_policy_id")
+        .agg(F.sum("n").alias("customers"))
+    )
+    others = holders.toDF("other_policy_id", "_other_holders")
+    confidence = F.col("customers") / F.col("holders")
+    return (
+        pairs.join(holders, "policy_id")
+        .join(others, "other_policy_id")
+        .select(
+            "policy_id",
+            "other_policy_id",
+            "customers",
+            confidence.alias("confidence"),
+            (confidence / (F.col("_other_holders") / F.lit(everyone))).alias("lift"),
+        )
+    )
+
+
+def profile_history(raw: DataFrame) -> DataFrame:
+    """The periods in which a customer kept the same city and age group.
+
+    The newest sale of a date states the profile of that date.  Rows are
+    reduced to one per customer and date first, so a window over a customer
+    sees no more rows than there are calendar days.
+    """
+    sales = raw.where("customer_code IS NOT NULL AND age_group IS NOT NULL").select(
+        "customer_code",
+        "city",
+        "age_group",
+        F.col("sale.sale_id").alias("sale_id"),
+        layout_calendar_date(F.col("sale.sale_date")).alias("valid_from"),
+    )
+    names = raw.select("city").distinct().select("city", canonical_text("city").alias("canonical_city"))
+    known = attach_by_key(sales, names, ["city"]).where("valid_from IS NOT NULL AND canonical_city != ''")
+    daily = known.groupBy("customer_code", "valid_from").agg(
+        F.max(F.struct("sale_id", "canonical_city", "age_group")).alias("_newest")
+    )
+    in_order = Window.partitionBy("customer_code").orderBy("valid_from")
+    profile = F.struct("canonical_city", "age_group")
+    return (
+        daily.select("customer_code", "valid_from", "_newest.canonical_city", "_newest.age_group")
+        .withColumn("_before", F.lag(profile).over(in_order))
+        .where(~F.col("_before").eqNullSafe(profile))
+        .select(
+            "customer_code",
+            "canonical_city",
+            "age_group",
+            "valid_from",
+            F.date_sub(F.lead("valid_from").over(in_order), 1).alias("valid_to"),
+        )
+    )
+
+
+# Jobs over a data root holding the policy_sales and policy_plans tables.
 
 
 def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
@@ -208,3 +303,13 @@ def first_purchase_cohorts(spark: SparkSession, root: str) -> DataFrame:
 def customer_sale_sequence(spark: SparkSession, root: str) -> DataFrame:
     """Order of each customer's sales with the gap to the previous sale."""
     return sale_sequence(policy_sales(spark, root))
+
+
+def policy_cross_sell(spark: SparkSession, root: str) -> DataFrame:
+    """Policies that the same customers hold together, and how much more often than by chance."""
+    return cross_sell(policy_sales(spark, root), policy_plans(spark, root))
+
+
+def customer_profile_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which city and age group each customer had from when to when."""
+    return profile_history(policy_sales(spark, root))

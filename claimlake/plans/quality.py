@@ -22,7 +22,7 @@ from claimlake.functions.text import (
 from claimlake.operators.joins import attach_by_key
 from claimlake.schema import RECORD_FIELDS
 from claimlake.sources.tables import policy_plans, policy_sales
-from claimlake.sqlparts import iso_date_sql, layout_date_sql
+from claimlake.sqlparts import CANONICAL_CITY_SQL, iso_date_sql, layout_date_sql
 
 # Validation rules, in report order.
 VALIDATION_RULES = [
@@ -113,10 +113,8 @@ WITH n AS (SELECT customer_code,
   FROM policy_sales WHERE customer_code IS NOT NULL)
 SELECT DISTINCT customer_code, sha256(pan) AS pan_digest, sha256(aad) AS aadhaar_digest FROM n"""
 
-CITY_NAME_NORMALISATION_SQL = r"""
-WITH c AS (SELECT city, customer_code,
-  lower(regexp_replace(regexp_replace(nfc_normalize(city), '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g'))
-    AS canonical_city
+CITY_NAME_NORMALISATION_SQL = f"""
+WITH c AS (SELECT city, customer_code, {CANONICAL_CITY_SQL} AS canonical_city
   FROM policy_sales WHERE city IS NOT NULL)
 SELECT canonical_city, count(DISTINCT city) AS spellings, count(*) AS rows,
   count(DISTINCT customer_code) AS customers

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimlake.functions.arrays import array_size_or_null, array_sum_non_null
-from claimlake.functions.dates import iso_calendar_date, month_index
+from claimlake.functions.dates import iso_calendar_date, layout_calendar_date, month_index
 from claimlake.functions.text import label_or_unknown, strip_ws, upper_ascii
 from claimlake.operators.joins import attach_by_key
 from claimlake.sources.tables import policy_plans, policy_sales
-from claimlake.sqlparts import DISTINCT_SALES_CTE, iso_date_sql
+from claimlake.sqlparts import DISTINCT_SALES_CTE, iso_date_sql, layout_date_sql
 
 _SALE_MONTH = f"{iso_date_sql('sale.sale_date')}"
 
@@ -91,6 +91,14 @@ g AS (SELECT age_group, count(*) AS sales,
 SELECT age_group, sales, premium, claim_amount,
   CASE WHEN premium <> 0 THEN claim_amount / premium END AS loss_ratio FROM g"""
 
+EARNED_PREMIUM_BY_MONTH_SQL = f"""
+WITH s AS (SELECT DISTINCT sale.sale_id AS id, {layout_date_sql('sale.sale_date')} AS d, sale.final_premium_amt AS p FROM policy_sales
+           WHERE sale.sale_id IS NOT NULL AND sale.final_premium_amt IS NOT NULL AND {layout_date_sql('sale.sale_date')} IS NOT NULL),
+e AS (SELECT last_day(d + CAST(k AS INTEGER)) AS m, sum(p) AS earned FROM s, range(365) r(k) GROUP BY 1),
+u AS (SELECT m, earned, (SELECT sum(p) FROM s WHERE d <= e.m) * 365 - sum(earned) OVER (ORDER BY m) AS unearned FROM e)
+SELECT CAST(year(m) AS INTEGER) AS year, CAST(month(m) AS INTEGER) AS month,
+  CAST(round(earned / 365) AS BIGINT) AS earned_premium, CAST(round(unearned / 365) AS BIGINT) AS unearned_premium FROM u"""
+
 CLAIMS_PER_SALE_DISTRIBUTION_SQL = f"""{DISTINCT_SALES_CTE}
 SELECT CAST(len(claims) AS INTEGER) AS n_claims, count(*) AS sales FROM sales GROUP BY 1"""
 
@@ -232,6 +240,42 @@ def claim_count_distribution(sales: DataFrame) -> DataFrame:
     )
 
 
+def earned_premium(raw: DataFrame, cover: int = 365) -> DataFrame:
+    """Per calendar month: premium earned in it, and premium still unearned at its end.
+
+    Each sale earns an equal part of its premium on each of the ``cover`` days
+    that begin with its sale date.  Premiums are summed per sale date before
+    they are spread over months, so that step has one row per calendar day.
+    Sums stay whole numbers, in parts of ``1 / cover``, until the last step.
+    """
+    sales = raw.select(
+        F.col("sale.sale_id").alias("sale_id"),
+        layout_calendar_date(F.col("sale.sale_date")).alias("start"),
+        F.col("sale.final_premium_amt").alias("premium"),
+    )
+    per_day = sales.dropna().distinct().groupBy("start").agg(F.sum("premium").alias("premium"))
+    end = F.date_add("start", cover - 1)
+    months = F.sequence(F.trunc("start", "month"), end, F.expr("INTERVAL 1 MONTH"))
+    spread = per_day.select("start", "premium", end.alias("end"), F.explode(months).alias("first"))
+    days = F.datediff(F.least("end", F.last_day("first")), F.greatest("start", "first")) + 1
+    written = F.when(F.col("start") >= F.col("first"), F.col("premium") * cover).otherwise(0)
+    per_month = spread.groupBy("first").agg(F.sum(F.col("premium") * days).alias("earned"), F.sum(written).alias("written"))
+    # One row per month, so a window over all of them is small.
+    so_far = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, 0)
+    left = per_month.withColumn("unearned", F.sum(F.col("written") - F.col("earned")).over(so_far))
+
+    def rounded(c: str) -> F.Column:
+        twice = f"(2 * {c} + {cover})"
+        return F.expr(f"({twice} - pmod({twice}, {2 * cover})) div {2 * cover}").cast("bigint")
+
+    return left.select(
+        F.year("first").alias("year"),
+        F.month("first").alias("month"),
+        rounded("earned").alias("earned_premium"),
+        rounded("unearned").alias("unearned_premium"),
+    )
+
+
 def sale_reports(raw: DataFrame, plans: DataFrame) -> dict[str, DataFrame]:
     """Every sale-grain report over one shared copy of the distinct sales.
 
@@ -314,3 +358,8 @@ def revenue_premium_mismatch(spark: SparkSession, root: str) -> DataFrame:
 def claims_per_sale_distribution(spark: SparkSession, root: str) -> DataFrame:
     """How many sale records have zero, one, two or more claims."""
     return claim_count_distribution(distinct_sales(policy_sales(spark, root)))
+
+
+def earned_premium_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Premium earned per calendar month and still unearned at its end, over a year of cover."""
+    return earned_premium(policy_sales(spark, root))

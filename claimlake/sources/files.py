@@ -92,6 +92,18 @@ def replace_folder(spark: SparkSession, src: str, dst: str) -> None:
             raise OSError(f"could not move {a} to {b}")
 
 
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Writes ``df`` as Parquet to ``path``, in place of the version before, and reads it back.
+
+    The new version is written whole beside ``path`` before it takes that
+    place, so a run that stops while writing leaves the earlier one as it was.
+    """
+    version = f"{path}-version-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(version)
+    replace_folder(df.sparkSession, version, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def export_named_csv(
     df: DataFrame,
     folder: str,

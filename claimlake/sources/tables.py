@@ -20,3 +20,7 @@ def sale_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def policy_plans(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "policy_plans")
+
+
+def claim_movements(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "claim_movements")

@@ -17,6 +17,9 @@ def iso_date_sql(c: str) -> str:
     )
 
 
+# Canonical form of a city's name.
+CANONICAL_CITY_SQL = r"lower(regexp_replace(regexp_replace(nfc_normalize(city), '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g'))"
+
 _TIME = r"( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
 _YMD = r"^(\d{4})-(\d{2})-(\d{2})" + _TIME + "$"
 _YMD_SLASH = r"^(\d{4})/(\d{2})/(\d{2})" + _TIME + "$"
