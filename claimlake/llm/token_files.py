@@ -93,18 +93,49 @@ def _units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def encode_batch(texts: pa.Array, content: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """All ids of ``texts``, each text closed by ``end_id``, and the number of ids of each.
 
-    Words repeat, so only the distinct units of a batch are given to the
-    tokenizer.  NULL counts as empty.
+    Words repeat, so only the distinct units of a batch that none of the
+    batches shortly before it had are given to the tokenizer.  NULL counts as
+    empty.
     """
     units, firsts = _units(pc.fill_null(texts, ""))
     coded = units.dictionary_encode()
-    lists = _encode_units(coded.dictionary, content)
+    lists = _known_units(content).encode(coded.dictionary)
     ids = lists.take(coded.indices).flatten().to_numpy(zero_copy_only=False)
     sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False)[coded.indices.to_numpy(zero_copy_only=False)]
     before = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])[firsts]
     return np.insert(ids, before[1:], end_id), np.diff(before) + 1
 
 
+class KnownUnits:
+    """The ids of units met before, in ``most_bytes`` at most; beyond that the memory starts anew."""
+
+    def __init__(self, content: str, most_bytes: int = 24 << 20):
+        self.content, self.most_bytes = content, most_bytes
+        self._forget()
+
+    def _forget(self) -> None:
+        self.units, self.lists = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, units: pa.Array) -> pa.ListArray:
+        """The ids of each of the distinct ``units``."""
+        places = pc.index_in(units, value_set=self.units)
+        new = units.filter(places.is_null())
+        found = _encode_units(new, self.content)
+        at = pc.fill_null(places, 0).to_numpy(zero_copy_only=False).copy()
+        at[places.is_null().to_numpy(zero_copy_only=False)] = len(self.units) + np.arange(len(new))
+        both = pa.concat_arrays([self.lists, found])
+        if self.units.nbytes + new.nbytes + both.nbytes <= self.most_bytes:
+            self.units, self.lists = pa.concat_arrays([self.units, new]), both
+        else:
+            self._forget()
+        return both.take(pa.array(at))
+
+
+@lru_cache(maxsize=1)
+def _known_units(content: str) -> KnownUnits:
+    return KnownUnits(content)
+
+
 def _encode_units(units: pa.Array, content: str, run_bytes: int = 1 << 16) -> pa.ListArray:
     """The ids of each unit.
 
@@ -112,6 +143,8 @@ def _encode_units(units: pa.Array, content: str, run_bytes: int = 1 << 16) -> pa
     behind one another in any order, so many are encoded in one call; the bytes
     of the ids tell where each unit ends.  Others are encoded alone.
     """
+    if len(units) == 0:
+        return pa.array([], pa.list_(pa.int32()))
     tokenizer, token_sizes = _tokenizer(content), _token_sizes(content)
     joins = pc.match_substring_regex(units, r"(?s)^[\x09-\x0D\x20].*[^\x00-\x20\x7F-\x{A0}\pZ]$")
     joins = joins.to_numpy(zero_copy_only=False)
