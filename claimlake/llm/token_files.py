@@ -109,7 +109,7 @@ def encode_batch(texts: pa.Array, content: str, end_id: int) -> tuple[np.ndarray
 class KnownUnits:
     """The ids of units met before, in ``most_bytes`` at most; beyond that the memory starts anew."""
 
-    def __init__(self, content: str, most_bytes: int = 24 << 20):
+    def __init__(self, content: str, most_bytes: int = 16 << 20):
         self.content, self.most_bytes = content, most_bytes
         self._forget()
 
@@ -202,6 +202,17 @@ def read_blocks(stream: BinaryIO) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
         yield names, sizes, unpack(control, np.frombuffer(stream.read(size), np.uint8), count)
 
 
+def slices_by_ids(batch: pa.RecordBatch, most: int = 1 << 19) -> Iterator[pa.RecordBatch]:
+    """Cuts a batch into runs of documents with about ``most`` ids each, to bound the arrays made from them.
+
+    A longer document is a slice of its own.
+    """
+    sizes = pc.list_value_length(batch["ids"]).to_numpy(zero_copy_only=False).astype(np.int64)
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // most, prepend=-1))
+    for a, b in zip(starts, np.append(starts, batch.num_rows)[1:], strict=True):
+        yield batch.slice(a, b - a)
+
+
 def encode_documents(docs: DataFrame, content: str, end_id: int = 2) -> DataFrame:
     """(``doc_id``, ``ids``) of every text, closed by ``end_id`` and saved, as two steps read them."""
 
@@ -212,6 +223,7 @@ def encode_documents(docs: DataFrame, content: str, end_id: int = 2) -> DataFram
                 offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(offsets, pa.array(ids.astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([part["doc_id"], lists], ["doc_id", "ids"])
+        pa.default_memory_pool().release_unused()
 
     named = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id"), "text")
     return saved_table(named.mapInArrow(run, "doc_id bigint, ids array<int>"), "encoded")
@@ -227,8 +239,8 @@ def ids_by_frequency(encoded: DataFrame, content: str, end_id: int = 2) -> np.nd
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
-        for batch in batches:
-            total += np.bincount(batch["ids"].flatten().to_numpy(zero_copy_only=False), minlength=size)
+        for part in (p for batch in batches for p in slices_by_ids(batch)):
+            total += np.bincount(part["ids"].flatten().to_numpy(zero_copy_only=False), minlength=size)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
 
@@ -248,16 +260,16 @@ def write_token_files(encoded: DataFrame, folder: str, by_frequency: np.ndarray)
     """
     tasks = int(encoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = encoded.repartitionByRange(tasks, "doc_id").sortWithinPartitions("doc_id")
-    ranks = np.empty(len(by_frequency), np.int64)
+    ranks = np.empty(len(by_frequency), np.uint32)
     ranks[by_frequency] = np.arange(len(by_frequency))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0
         with new_part(folder, ".ids") as (path, stream):
-            for batch in batches:
-                ids = batch["ids"].flatten().to_numpy(zero_copy_only=False)
-                sizes = pc.list_value_length(batch["ids"]).to_numpy(zero_copy_only=False)
-                write_block(stream, batch["doc_id"].to_numpy(), sizes, ranks[ids])
+            for part in (p for batch in batches for p in slices_by_ids(batch)):
+                ids = part["ids"].flatten().to_numpy(zero_copy_only=False)
+                sizes = pc.list_value_length(part["ids"]).to_numpy(zero_copy_only=False)
+                write_block(stream, part["doc_id"].to_numpy(), sizes, ranks[ids])
                 total += len(ids)
         yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "path": [path], "n_ids": [total]})
 

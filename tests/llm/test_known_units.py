@@ -1,7 +1,7 @@
 import pyarrow as pa
 import pytest
 
-from claimlake.llm.token_files import KnownUnits, _tokenizer, read_tokenizer
+from claimlake.llm.token_files import KnownUnits, _tokenizer, read_tokenizer, slices_by_ids
 
 BATCHES = [["a", " bc", " déf", "\n\n"], [" bc", " ghi", "", "a"], [], ["  ", " ghi", " jklmno", " déf"]]
 
@@ -14,3 +14,11 @@ def test_ids_do_not_depend_on_what_is_remembered(most_bytes):
         want = [_tokenizer(content).encode(u, add_special_tokens=False).ids for u in units]
         assert known.encode(pa.array(units, pa.string())).to_pylist() == want
         assert known.units.nbytes + known.lists.nbytes <= max(most_bytes, 16)
+
+
+def test_slices_hold_every_document_once():
+    lists = [[1, 2], [], [3] * 9, [4], [5, 6], []]
+    batch = pa.RecordBatch.from_pydict({"ids": pa.array(lists, pa.list_(pa.int32()))})
+    parts = [part["ids"].to_pylist() for part in slices_by_ids(batch, most=4)]
+    assert sum(parts, []) == lists and len(parts) > 1
+    assert list(slices_by_ids(batch.slice(0, 0))) == []
