@@ -4,7 +4,8 @@ Known shapes are found by pattern.  Besides, every long run of key-like
 characters is a candidate: a window slides over it, the Shannon entropy of the
 window is kept up to date from the counts of the character that enters and the
 one that leaves, and the candidate is reported if its most random window
-reaches the limit of its character class, unless an allow-list explains it.
+reaches the limit of its character class.  An allow-list explains some whole
+strings; placeholders and the like only excuse the windows that they touch.
 """
 
 from __future__ import annotations
@@ -29,13 +30,16 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 #: Character class and the bits per character from which a window of it counts as random.
 LIMITS = ((r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Za-z]+$", 4.1), (r"", 3.6))
-#: Harmless strings that look random: UUIDs, words joined by signs, placeholders, long repeats, runs of the alphabet.
+#: Harmless strings that look random: UUIDs, words joined by signs.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"^[A-Za-z]*([-_/+=][A-Za-z]*)+$",
-    r"(?i)example|placeholder|changeme|your[-_]?(api|key|token|secret)|dummy",
-    r"(.)\1{5}",
-    r"(?i)abcdefgh|01234567|12345678",
+)
+#: Harmless parts of a string: long repeats, placeholders, runs of the alphabet or of digits.
+HARMLESS_PARTS = (
+    r"(.)\1{5,}"
+    r"|(?i:example|placeholder|changeme|your[-_]?(?:api|key|token|secret)|dummy)"
+    r"|(?i:abcdefgh)|012345678?|12345678"
 )
 
 
@@ -45,30 +49,33 @@ def window_entropy(text: Column, size: int = WINDOW) -> Column:
     With n * log2(n) summed over the counts n of a window's characters, one step
     changes two counts.  A text shorter than the window has entropy 0.
     """
-    letters = F.split(text, "")
 
     def gain(letter: Column, window: Column) -> Column:
         """What one occurrence of the letter adds to the sum."""
         n = F.size(F.filter(window, lambda x: x == letter)).cast("double")
         return n * F.log2(n) - F.when(n > 1, (n - 1) * F.log2(n - 1)).otherwise(F.lit(0.0))
 
-    def step(state: Column, at: Column) -> Column:
-        start = F.greatest(at - size + 1, F.lit(1))
-        leaving = F.when(
-            at > size, gain(F.element_at(letters, F.greatest(at - size, F.lit(1))), F.slice(letters, F.greatest(at - size, F.lit(1)), size))
-        ).otherwise(F.lit(0.0))
-        total = state["total"] - leaving + gain(F.element_at(letters, at), F.slice(letters, start, at - start + 1))
-        bits = F.when(at >= size, F.log2(F.lit(float(size))) - total / size).otherwise(F.lit(0.0))
-        return F.struct(total.alias("total"), F.greatest(state["most"], bits).alias("most"))
+    def most(letters: Column) -> Column:
+        def step(state: Column, at: Column) -> Column:
+            start = F.greatest(at - size + 1, F.lit(1))
+            before = F.greatest(at - size, F.lit(1))
+            leaving = F.when(at > size, gain(F.element_at(letters, before), F.slice(letters, before, size))).otherwise(F.lit(0.0))
+            total = state["total"] - leaving + gain(F.element_at(letters, at), F.slice(letters, start, at - start + 1))
+            bits = F.when(at >= size, F.log2(F.lit(float(size))) - total / size).otherwise(F.lit(0.0))
+            return F.struct(total.alias("total"), F.greatest(state["most"], bits).alias("most"))
+
+        places = F.sequence(F.lit(1), F.greatest(F.size(letters), F.lit(1)))
+        return F.aggregate(places, F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("most")), step, lambda s: s["most"])
 
-    places = F.sequence(F.lit(1), F.greatest(F.size(letters), F.lit(1)))
-    return F.aggregate(places, F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("most")), step, lambda s: s["most"])
+    # As the variable of a function, the letters are split once and not at every step.
+    return F.element_at(F.transform(F.array(F.split(text, "")), most), 1)
 
 
 def looks_random(text: Column) -> Column:
-    """The string's most random window reaches the limit of its class, and no allow-list pattern explains it."""
+    """A window that touches no harmless part reaches the limit of the string's class, and no pattern allows the whole string."""
     limit = F.coalesce(*[F.when(text.rlike(kind), F.lit(bits)) for kind, bits in LIMITS])
-    return ~reduce(or_, [text.rlike(p) for p in ALLOWED]) & (window_entropy(text) >= limit)
+    bits = F.array_max(F.transform(F.split(text, HARMLESS_PARTS), lambda part: window_entropy(part)))
+    return ~reduce(or_, [text.rlike(p) for p in ALLOWED]) & (bits >= limit)
 
 
 def find_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
