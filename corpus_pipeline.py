@@ -30,7 +30,8 @@ def drop_equal_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_similar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group linked by a similarity of 0.8 or more over runs of five words."""
-    return drop_near_copies(docs, MinHash(percent=80))
+    # With 50 bands a pair at 0.8 is missed about 3 times in ten million.
+    return drop_near_copies(docs, MinHash(percent=80, bands=50))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
