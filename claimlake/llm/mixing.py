@@ -88,7 +88,9 @@ def with_copies(
 
     Rows without words have no share in the sums; they are repeated at their
     source's rate like all others.  Rows that repeat an id are drawn alike.
+    Columns of ``docs`` with the names of the added ones are replaced.
     """
+    docs = docs.drop("source_size", "target", "copies")
     totals = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(cycled_weights(totals, weights), share, most).drop("weight")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))

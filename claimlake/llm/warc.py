@@ -39,14 +39,15 @@ def mark_revisits(records: DataFrame, least_bytes: int = 100) -> DataFrame:
     """Adds ``digest``, ``size`` and ``refers_to`` to rows with (``record_id``, ``order``, ``payload``).
 
     Of the records with equal payloads of at least ``least_bytes``, the one
-    with the smallest ``order`` is stored and the others refer to it.  Rows
-    that repeat that smallest ``order`` are all stored.
+    with the smallest ``order`` is stored and the others refer to it.  A record
+    without ``order`` comes after all others.  Rows that repeat that smallest
+    ``order`` are all stored.
     """
     hashed = records.withColumns({"digest": F.sha2("payload", 256), "size": F.octet_length("payload").cast("bigint")})
     first = (
         hashed.where(F.col("size") >= least_bytes)
         .groupBy("digest")
-        .agg(F.min(F.struct("order", "record_id")).alias("_first"), F.count(F.lit(1)).alias("_n"))
+        .agg(F.min(F.struct(F.col("order").isNull().alias("none"), "order", "record_id")).alias("_first"), F.count(F.lit(1)).alias("_n"))
         .where("_n > 1")
         .select("digest", "_first")
     )
