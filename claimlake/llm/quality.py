@@ -221,7 +221,7 @@ def with_quality(docs: DataFrame, model: Model | None, rules: Rules | None = Non
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices_by_bytes(batch, "text"):
+            for part in slices_by_bytes(batch, "text", 1 << 20):
                 texts = pc.fill_null(part["text"], "")
                 words, starts, hashes = _hashed(texts)
                 counts = text_counts(texts, words, starts, hashes)
@@ -242,9 +242,9 @@ def with_quality(docs: DataFrame, model: Model | None, rules: Rules | None = Non
 
 def keep_good(docs: DataFrame, labels: DataFrame, rules: Rules | None = None) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with their columns."""
-    whole = docs.select("text", F.struct("*").alias("_doc"))
-    rated = with_quality(whole, train(docs, labels, (rules or Rules()).training_rows), rules)
-    return rated.where("kept").select("_doc.*")
+    rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("_doc")
+    rated = with_quality(docs.select("text", rest), train(docs, labels, (rules or Rules()).training_rows), rules)
+    return rated.where("kept").select("text", "_doc.*").select(*docs.columns)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
