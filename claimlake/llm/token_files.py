@@ -13,7 +13,6 @@ and the data bytes, all little-endian.
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import BinaryIO
@@ -202,50 +201,73 @@ def read_blocks(stream: BinaryIO) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
         yield names, sizes, unpack(control, np.frombuffer(stream.read(size), np.uint8), count)
 
 
-def slices_by_ids(batch: pa.RecordBatch, most: int = 1 << 19) -> Iterator[pa.RecordBatch]:
-    """Cuts a batch into runs of documents with about ``most`` ids each, to bound the arrays made from them.
+def narrowest(vocabulary: int) -> np.dtype:
+    """The little-endian numbers that hold all ids in the least room."""
+    return np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
+
+
+def packed_ids(ids: np.ndarray, sizes: np.ndarray, kind: np.dtype | str = "<u4") -> pa.Array:
+    """The ids of each document as one binary value of little-endian numbers."""
+    kind = np.dtype(kind)
+    offsets = np.concatenate([[0], kind.itemsize * np.cumsum(sizes)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype(kind))])
+
+
+def unpacked_ids(packed: pa.Array, kind: np.dtype | str = "<u4") -> tuple[np.ndarray, np.ndarray]:
+    """All ids, and the number of ids of each document."""
+    kind = np.dtype(kind)
+    ends = np.frombuffer(packed.buffers()[1], np.int32, len(packed) + 1, packed.offset * 4)
+    data = memoryview(packed.buffers()[2] or b"")[ends[0] : ends[-1]]
+    return np.frombuffer(data, kind), np.diff(ends) // kind.itemsize
+
+
+def slices_by_ids(batch: pa.RecordBatch, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cuts a batch into runs of documents with about ``most`` bytes of ids each, to bound the arrays made from them.
 
     A longer document is a slice of its own.
     """
-    sizes = pc.list_value_length(batch["ids"]).to_numpy(zero_copy_only=False).astype(np.int64)
+    sizes = pc.binary_length(batch["ids"]).to_numpy(zero_copy_only=False).astype(np.int64)
     starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // most, prepend=-1))
     for a, b in zip(starts, np.append(starts, batch.num_rows)[1:], strict=True):
         yield batch.slice(a, b - a)
 
 
-def encode_documents(docs: DataFrame, content: str, end_id: int = 2) -> DataFrame:
-    """(``doc_id``, ``ids``) of every text, closed by ``end_id`` and saved, as two steps read them."""
+def encode_documents(docs: DataFrame, content: str, end_id: int = 2) -> tuple[DataFrame, DataFrame]:
+    """The ids of every text, closed by ``end_id``, and how often each id occurs.
+
+    The first table has ``doc_id``, ``row`` (a number of its own) and ``ids``, one
+    binary value of the ``narrowest`` numbers, which Spark moves as plain bytes.
+    The second has ``id`` and ``n``, several rows for an id.  Each task counts what it encodes, so
+    texts and ids are passed through once.
+    """
+    size = max(Tokenizer.from_str(content).get_vocab_size(), end_id + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.int64)
         for batch in batches:
-            for part in slices_by_bytes(batch, "text", 4 << 20):
+            for part in slices_by_bytes(batch, "text", 2 << 20):
                 ids, sizes = encode_batch(part["text"], content, end_id)
-                offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(offsets, pa.array(ids.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], lists], ["doc_id", "ids"])
-        pa.default_memory_pool().release_unused()
+                total += np.bincount(ids, minlength=size)
+                none = pa.nulls(part.num_rows, pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([part["doc_id"], packed_ids(ids, sizes, narrowest(size)), none], ["doc_id", "ids", "counts"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([total], pa.list_(pa.int64()))], ["doc_id", "ids", "counts"]
+        )
 
     named = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id"), "text")
-    return saved_table(named.mapInArrow(run, "doc_id bigint, ids array<int>"), "encoded")
+    encoded = named.mapInArrow(run, "doc_id bigint, ids binary, counts array<bigint>")
+    saved = saved_table(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded")
+    counted = saved.where("counts IS NOT NULL").select(F.posexplode("counts").alias("id", "n")).where("n > 0")
+    return saved.where("ids IS NOT NULL").select("doc_id", "row", "ids"), counted
 
 
-def ids_by_frequency(encoded: DataFrame, content: str, end_id: int = 2) -> np.ndarray:
+def ids_by_frequency(counted: DataFrame, content: str, end_id: int = 2) -> np.ndarray:
     """All ids of the vocabulary, the most frequent first, ties by id.
 
-    Each task sends its count of each id, so what reaches the driver is no
-    longer than the vocabulary.
+    What reaches the driver is no longer than the vocabulary.
     """
-    size = max(Tokenizer.from_str(content).get_vocab_size(), end_id + 1)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, np.int64)
-        for part in (p for batch in batches for p in slices_by_ids(batch)):
-            total += np.bincount(part["ids"].flatten().to_numpy(zero_copy_only=False), minlength=size)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
-
-    totals = np.zeros(size, np.int64)
-    for row in encoded.select("ids").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n")).collect():
+    totals = np.zeros(max(Tokenizer.from_str(content).get_vocab_size(), end_id + 1), np.int64)
+    for row in counted.groupBy("id").agg(F.sum("n")).collect():
         totals[row[0]] = row[1]
     return np.argsort(-totals, kind="stable")
 
@@ -255,11 +277,11 @@ def write_token_files(encoded: DataFrame, folder: str, by_frequency: np.ndarray)
 
     That table has ``part`` (the files' order), ``path`` and ``n_ids``.
     Documents are dealt out by ranges of ``doc_id``, so every task writes one
-    file.  Documents with equal ids stand in any order, those without an id
-    come first.
+    file.  Documents with equal ids stand in any order and may be in several
+    files; those without an id come first.
     """
     tasks = int(encoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = encoded.repartitionByRange(tasks, "doc_id").sortWithinPartitions("doc_id")
+    ordered = encoded.repartitionByRange(tasks, "doc_id", "row").sortWithinPartitions("doc_id", "row").drop("row")
     ranks = np.empty(len(by_frequency), np.uint32)
     ranks[by_frequency] = np.arange(len(by_frequency))
 
@@ -267,8 +289,7 @@ def write_token_files(encoded: DataFrame, folder: str, by_frequency: np.ndarray)
         total = 0
         with new_part(folder, ".ids") as (path, stream):
             for part in (p for batch in batches for p in slices_by_ids(batch)):
-                ids = part["ids"].flatten().to_numpy(zero_copy_only=False)
-                sizes = pc.list_value_length(part["ids"]).to_numpy(zero_copy_only=False)
+                ids, sizes = unpacked_ids(part["ids"], narrowest(len(by_frequency)))
                 write_block(stream, part["doc_id"].to_numpy(), sizes, ranks[ids])
                 total += len(ids)
         yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "path": [path], "n_ids": [total]})
@@ -277,7 +298,10 @@ def write_token_files(encoded: DataFrame, folder: str, by_frequency: np.ndarray)
 
 
 def read_token_files(files: DataFrame, by_frequency: np.ndarray) -> DataFrame:
-    """(``path``, ``doc_id``, ``at``, ``ids``) of every document; ``at`` counts the file's ids before it."""
+    """(``path``, ``doc_id``, ``at``, ``ids``) of every document; ``at`` counts the file's ids before it.
+
+    ``ids`` holds little-endian 32-bit numbers.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (p for batch in batches for p in batch["path"].to_pylist()):
@@ -285,13 +309,12 @@ def read_token_files(files: DataFrame, by_frequency: np.ndarray) -> DataFrame:
             with opened(path) as stream:
                 for names, sizes, ranks in read_blocks(stream):
                     offsets = np.concatenate([[0], np.cumsum(sizes)])
-                    ids = pa.array(by_frequency[ranks].astype(np.int32))
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array([path] * len(names), pa.string()),
                             pa.array(names, mask=names == NO_ID),
                             pa.array(offsets[:-1] + before),
-                            pa.ListArray.from_arrays(offsets.astype(np.int32), ids),
+                            packed_ids(by_frequency[ranks], sizes),
                         ],
                         ["path", "doc_id", "at", "ids"],
                     )
@@ -299,33 +322,21 @@ def read_token_files(files: DataFrame, by_frequency: np.ndarray) -> DataFrame:
 
     tasks = max(1, files.count())
     return (
-        files.select("path").repartition(tasks, "path").mapInArrow(read, "path string, doc_id bigint, at bigint, ids array<int>")
+        files.select("path").repartition(tasks, "path").mapInArrow(read, "path string, doc_id bigint, at bigint, ids binary")
     )
 
 
 def token_files(spark: SparkSession, root: str) -> DataFrame:
     """Writes all documents as token files, reads them back, and gives each document's place and checksum."""
     content = read_tokenizer()
-    encoded = encode_documents(read_table(spark, root, "documents"), content)
-    by_frequency = ids_by_frequency(encoded, content)
+    encoded, counted = encode_documents(read_table(spark, root, "documents"), content)
+    by_frequency = ids_by_frequency(counted, content)
     files = write_token_files(encoded, new_work_dir(spark, "token-ids"), by_frequency)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("path", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("_before"))
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["ids"]
-            starts = ids.offsets.to_numpy(zero_copy_only=False) - ids.offsets[0].as_py()
-            flat = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4")
-            sums = [zlib.crc32(flat[a:b]) for a, b in zip(starts[:-1], starts[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch["path"], batch["doc_id"], batch["at"], pa.array(np.diff(starts), pa.int64()), pa.array(sums, pa.int64())],
-                ["path", "doc_id", "at", "n_tokens", "ids_crc32"],
-            )
-
-    read = read_token_files(files, by_frequency).mapInArrow(
-        summed, "path string, doc_id bigint, at bigint, n_tokens bigint, ids_crc32 bigint"
-    )
-    return attach_by_key(read, offsets, ["path"]).select(
-        "doc_id", (F.col("_before") + F.col("at")).alias("start"), "n_tokens", "ids_crc32"
+    return attach_by_key(read_token_files(files, by_frequency), offsets, ["path"]).select(
+        "doc_id",
+        (F.col("_before") + F.col("at")).alias("start"),
+        F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
