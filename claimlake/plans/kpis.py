@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from claimlake.functions.dates import iso_calendar_date, month_index
 from claimlake.operators.transforms import filter_period
 from claimlake.plans.layers import bronze_claims
+from claimlake.sources.files import checkpoint_table
 from claimlake.sqlparts import BRONZE_CTE, iso_date_sql
 
 # DuckDB reference SQL stating what each job returns.
@@ -123,13 +124,16 @@ def ratio_retention(
     """One row: the two months' customer row counts and current / previous * 100.
 
     A missing month gives a NULL count, and a NULL or zero previous count a
-    NULL rate; the lookup never fails.  The two lookups are one conditional
-    aggregation over the (tiny) monthly table.
+    NULL rate; the lookup never fails.  The (tiny) monthly table is saved, so
+    that its two lookups do not compute it twice.
     """
-    prev_c = F.max(F.when(_is_month(*previous), F.col("total_customers")))
-    cur_c = F.max(F.when(_is_month(*current), F.col("total_customers")))
-    counts = monthly.where(_is_month(*previous) | _is_month(*current)).agg(
-        prev_c.alias("previous_customers"), cur_c.alias("current_customers")
+    monthly = checkpoint_table(monthly)
+    found = [
+        period_lookup(monthly, *month).select(F.col("total_customers").alias(name))
+        for name, month in (("previous_customers", previous), ("current_customers", current))
+    ]
+    counts = found[0].unionByName(found[1], allowMissingColumns=True).agg(
+        *[F.max(c).alias(c) for c in ("previous_customers", "current_customers")]
     )
     rate = F.when(
         F.col("previous_customers") != 0,

@@ -168,12 +168,14 @@ def attach_policy_figures(
     return joined.select(key, *rest, *POLICY_KPI_COLUMNS)
 
 
-def gold_layer(claims: DataFrame) -> dict[str, DataFrame]:
+def gold_layer(
+    claims: DataFrame, previous: tuple[int, int] = (2023, 2), current: tuple[int, int] = (2023, 3)
+) -> dict[str, DataFrame]:
     """The gold tables over one shared claim-row input (bronze by default).
 
     Independent lazy plans: the enriched claim rows, the three customer
-    distributions, the customer total, the monthly figures and the
-    February-to-March 2023 ratio retention.
+    distributions, the customer total, the monthly figures and the ratio
+    retention between two months.
     """
     from claimlake.plans.kpis import customer_rows_by, distinct_customer_total, monthly_revenue, ratio_retention
 
@@ -185,7 +187,7 @@ def gold_layer(claims: DataFrame) -> dict[str, DataFrame]:
         "city": customer_rows_by(claims, "city"),
         "total_customers": distinct_customer_total(claims),
         "monthly": monthly,
-        "retention": ratio_retention(monthly, (2023, 2), (2023, 3)),
+        "retention": ratio_retention(monthly, previous, current),
     }
 
 
