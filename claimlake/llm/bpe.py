@@ -174,7 +174,9 @@ def decode_texts(encoded: DataFrame, ranks: bytes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("decoded", decode_ids(batch["ids"], ranks))
+            for k in range(0, batch.num_rows, 500):
+                part = batch.slice(k, 500)
+                yield part.append_column("decoded", decode_ids(part["ids"], ranks))
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema.fields)
     return encoded.mapInArrow(run, f"{kinds}, decoded binary")

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def slices_by_bytes(batch: pa.RecordBatch, text: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices_by_bytes(batch: pa.RecordBatch, text: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cuts a batch into runs of rows with about ``max_bytes`` of text each.
 
     A longer single text is a slice of its own, so nothing is left out.
