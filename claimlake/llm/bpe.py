@@ -193,14 +193,14 @@ def encoded_with_digests(docs: DataFrame, ranks: bytes | None = None, keep_ids:
     names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", *["ids"] * keep_ids]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["ids"]
+        for part in (batch.slice(k, 500) for batch in batches for k in range(0, batch.num_rows, 500)):
+            ids = part["ids"]
             starts = ids.offsets.to_numpy(zero_copy_only=False)
             flat = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4")
             spans = zip(starts - starts[0], starts[1:] - starts[0], strict=False)
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch["doc_id"],
+                    part["doc_id"],
                     pa.array(np.diff(starts), pa.int64()),
                     pa.array([hashlib.sha256(flat[a:b]).hexdigest() for a, b in spans], pa.string()),
                     pa.array([hashlib.sha256(d.as_buffer()).hexdigest() for d in decode_ids(ids, ranks)], pa.string()),
