@@ -34,6 +34,8 @@ from claimlake.sources.tables import read_table
 #: Split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_multi_50k.tiktoken"
+#: Characters after which a long text is cut, and by which its windows overlap.
+CHUNK, OVERLAP = 1 << 15, 1 << 10
 #: The same pattern for the regex module, whose \s also holds four control characters.
 PRE_TOKEN = regex.compile(PATTERN.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
 
@@ -65,21 +67,20 @@ def read_ranks(folder: str | None = None, name: str = RANKS) -> bytes:
         return file.read()
 
 
-def _encoded(texts: DataFrame, ranks: bytes) -> DataFrame:
-    """Replaces ``_text`` by ``ids``; NULL counts as empty."""
-    own = [c for c in texts.columns if c != "_text"]
+def _encode_batches(batches: Iterator[pa.RecordBatch], ranks: bytes) -> Iterator[pa.RecordBatch]:
+    """Replaces ``_text`` by ``ids``, in slices of about 1 MB of text; NULL counts as empty."""
+    encoding = _encoding(ranks)
+    for part in (p for batch in batches for p in slices_by_bytes(batch, "_text")):
+        own = [c for c in part.schema.names if c != "_text"]
+        found = [encoding.encode_to_numpy(t or "", disallowed_special=()) for t in part["_text"].to_pylist()]
+        offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
+        ids = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(found).astype(np.int32)))
+        yield pa.RecordBatch.from_arrays([*[part[c] for c in own], ids], [*own, "ids"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks)
-        for batch in batches:
-            for part in slices_by_bytes(batch, "_text"):
-                found = [encoding.encode_to_numpy(t or "", disallowed_special=()) for t in part["_text"].to_pylist()]
-                offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
-                ids = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(found).astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([*[part[c] for c in own], ids], [*own, "ids"])
 
-    kinds = ", ".join(f"{c} {texts.schema[c].dataType.simpleString()}" for c in own)
-    return texts.mapInArrow(run, f"{kinds}, ids array<int>")
+def _encoded(texts: DataFrame, ranks: bytes) -> DataFrame:
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in texts.schema if f.name != "_text")
+    return texts.mapInArrow(lambda batches: _encode_batches(batches, ranks), f"{kinds}, ids array<int>")
 
 
 def window_boundaries(text: str, chunk: int, overlap: int) -> tuple[list[int], list[int]]:
@@ -118,19 +119,8 @@ def _windows(long_texts: DataFrame, chunk: int, overlap: int) -> DataFrame:
     return cut.mapInArrow(run, "_row bigint, _at int, _text string, _first array<int>, _last array<int>")
 
 
-def encode_texts(
-    docs: DataFrame,
-    ranks: bytes,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    chunk: int = 1 << 15,
-    overlap: int = 1 << 10,
-) -> DataFrame:
-    """(``id_column``, ``ids``) for every row, as one call over the whole text would encode it.
-
-    A NULL or empty text has no ids.  Rows may repeat ids, or have none.
-    """
-    docs = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text"))
+def _encode_long(docs: DataFrame, ranks: bytes, chunk: int, overlap: int) -> tuple[DataFrame, DataFrame]:
+    """The (``_id``, ``_text``) rows to encode as a whole, and (``_id``, ``ids``) of those encoded in pieces."""
     is_long = F.coalesce(F.length("_text") > chunk + overlap, F.lit(False))
     # Saved, so that a row keeps its number when a task is run again.
     long_texts = checkpoint_table(docs.where(is_long).withColumn("_row", F.monotonically_increasing_id()))
@@ -156,8 +146,24 @@ def encode_texts(
     )
     in_pieces = long_texts.select("_row", "_id").join(joined, "_row").select("_id", "ids")
     unsplit = attach_by_key(long_texts, seams.where("_whole").select("_row").distinct(), ["_row"], "left_semi")
-    whole = _encoded(docs.where(~is_long).union(unsplit.select("_id", "_text")), ranks)
-    return whole.union(in_pieces).withColumnRenamed("_id", id_column)
+    return docs.where(~is_long).union(unsplit.select("_id", "_text")), in_pieces
+
+
+def encode_texts(
+    docs: DataFrame,
+    ranks: bytes,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    chunk: int = CHUNK,
+    overlap: int = OVERLAP,
+) -> DataFrame:
+    """(``id_column``, ``ids``) for every row, as one call over the whole text would encode it.
+
+    A NULL or empty text has no ids.  Rows may repeat ids, or have none.
+    """
+    docs = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text"))
+    whole, in_pieces = _encode_long(docs, ranks, chunk, overlap)
+    return _encoded(whole, ranks).union(in_pieces).withColumnRenamed("_id", id_column)
 
 
 def decode_ids(ids: pa.ListArray, ranks: bytes) -> pa.Array:
@@ -182,6 +188,33 @@ def decode_texts(encoded: DataFrame, ranks: bytes) -> DataFrame:
     return encoded.mapInArrow(run, f"{kinds}, decoded binary")
 
 
+def _slices_by_ids(batch: pa.RecordBatch, most: int = 1 << 18) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with about ``most`` ids each; a longer row is a slice of its own."""
+    if batch.num_rows == 0:
+        return
+    sizes = np.diff(batch["ids"].offsets.to_numpy(zero_copy_only=False)).astype(np.int64)
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // most, prepend=-1))
+    for a, b in zip(starts, [*starts[1:], batch.num_rows], strict=True):
+        yield batch.slice(a, b - a)
+
+
+def _digest_batches(batches: Iterator[pa.RecordBatch], ranks: bytes, keep_ids: bool) -> Iterator[pa.RecordBatch]:
+    """(``_id``, ``ids``) batches to the columns of ``encoded_with_digests``."""
+    names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", *["ids"] * keep_ids]
+    for part in (p for batch in batches for p in _slices_by_ids(batch)):
+        ids = part["ids"]
+        ends = ids.offsets.to_numpy(zero_copy_only=False)
+        flat = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4")
+        spans = zip(ends[:-1] - ends[0], ends[1:] - ends[0], strict=True)
+        columns = [
+            part["_id"],
+            pa.array(np.diff(ends), pa.int64()),
+            pa.array([hashlib.sha256(flat[a:b]).hexdigest() for a, b in spans], pa.string()),
+            pa.array([hashlib.sha256(d.as_buffer()).hexdigest() for d in decode_ids(ids, ranks)], pa.string()),
+        ]
+        yield pa.RecordBatch.from_arrays([*columns, *[ids] * keep_ids], names)
+
+
 def encoded_with_digests(docs: DataFrame, ranks: bytes | None = None, keep_ids: bool = True) -> DataFrame:
     """Encodes every text and decodes the ids again.
 
@@ -190,29 +223,12 @@ def encoded_with_digests(docs: DataFrame, ranks: bytes | None = None, keep_ids:
     unless ``keep_ids`` is false.
     """
     ranks = ranks or read_ranks()
-    names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", *["ids"] * keep_ids]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch.slice(k, 500) for batch in batches for k in range(0, batch.num_rows, 500)):
-            ids = part["ids"]
-            starts = ids.offsets.to_numpy(zero_copy_only=False)
-            flat = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4")
-            spans = zip(starts - starts[0], starts[1:] - starts[0], strict=False)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    part["doc_id"],
-                    pa.array(np.diff(starts), pa.int64()),
-                    pa.array([hashlib.sha256(flat[a:b]).hexdigest() for a, b in spans], pa.string()),
-                    pa.array([hashlib.sha256(d.as_buffer()).hexdigest() for d in decode_ids(ids, ranks)], pa.string()),
-                    *[ids] * keep_ids,
-                ],
-                names,
-            )
-
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return encode_texts(docs, ranks).mapInArrow(
-        run, f"doc_id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * keep_ids
-    )
+    schema = f"doc_id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * keep_ids
+    whole, in_pieces = _encode_long(docs.select(F.col("doc_id").alias("_id"), F.col("text").alias("_text")), ranks, CHUNK, OVERLAP)
+    # One Python worker per task encodes, decodes and digests, so that ids do not pass between two.
+    digested = whole.mapInArrow(lambda batches: _digest_batches(_encode_batches(batches, ranks), ranks, keep_ids), schema)
+    return digested.union(in_pieces.mapInArrow(lambda batches: _digest_batches(batches, ranks, keep_ids), schema))
 
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
