@@ -52,3 +52,18 @@ def test_chain_links_three_codes(spark):
     df = spark.createDataFrame(rows, "customer_code long, pan_digest string, aadhaar_digest string")
     got = {r.customer_code: (r.cluster_id, r.cluster_size) for r in identity.identity_clusters_of(df).collect()}
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1), 5: (5, 1)}
+
+
+def test_digests_are_worked_out_once(spark):
+    # Made-up digests: codes 2k and 2k + 1 share a tax id.
+    rows = spark.range(100).selectExpr("id AS customer_code", "CAST(id DIV 2 AS string) AS pan_digest", "CAST(NULL AS string) AS aadhaar_digest")
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    found = identity.identity_clusters_of(rows.mapInArrow(count, rows.schema))
+    assert found.where("cluster_id = customer_code DIV 2 * 2 AND cluster_size = 2").count() == 100
+    assert reads.value == 100
