@@ -100,7 +100,9 @@ def _new_keys(
             .select(*columns, "bucket")
         )
         fresh = keyed.join(seen, [*columns, "bucket"], "left_anti")
-    fresh.write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/batch_id={batch_id}")
+    # Dealt out by bucket first, or every task would leave a small file in every bucket.
+    dealt = fresh.hint("rebalance", "bucket")
+    dealt.write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/batch_id={batch_id}")
     return spark.read.schema(keyed.schema).parquet(f"{table}/batch_id={batch_id}").select(*columns)
 
 

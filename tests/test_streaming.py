@@ -184,3 +184,11 @@ def test_upsert_replay_restores_a_bucket_lost_while_it_was_replaced(spark, feed_
     got = spark.read.parquet(f"{out}/table").select("sale_id", "received_at", "file_name", "line_no")
     want = feed.latest_versions(feed_rows).select(*got.columns)
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_a_batch_leaves_one_file_in_each_bucket_of_seen_lines(spark, sf0001, tmp_path):
+    out = tmp_path / "files"
+    fs.feed_stream_bronze(spark, sf0001, str(out))
+    buckets = list((out / "seen_lines").glob("batch_id=0/bucket=*"))
+    assert len(buckets) > 1
+    assert all(len(list(b.glob("*.parquet"))) == 1 for b in buckets)
