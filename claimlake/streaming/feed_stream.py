@@ -396,8 +396,8 @@ def upsert_handler(out: str, buckets: int = UPSERT_BUCKETS) -> Callable[[DataFra
         ).withColumn("bucket", F.pmod(F.xxhash64("sale_id"), F.lit(buckets)).cast("int"))
         cache = BatchCache()
         try:
-            incoming = cache.keep(incoming)
             if _exists(spark, table_path):
+                incoming = cache.keep(incoming)
                 # At most ``buckets`` values.
                 touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
                 current = spark.read.parquet(table_path).where(F.col("bucket").isin(touched))
@@ -422,7 +422,8 @@ def upsert_handler(out: str, buckets: int = UPSERT_BUCKETS) -> Callable[[DataFra
         (
             spark.read.parquet(pending)
             .drop("batch_id")
-            .repartition("bucket")
+            # Adaptive execution splits large buckets and puts small ones together.
+            .hint("rebalance", "bucket")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket")

@@ -192,3 +192,21 @@ def test_a_batch_leaves_one_file_in_each_bucket_of_seen_lines(spark, sf0001, tmp
     buckets = list((out / "seen_lines").glob("batch_id=0/bucket=*"))
     assert len(buckets) > 1
     assert all(len(list(b.glob("*.parquet"))) == 1 for b in buckets)
+
+
+def test_a_large_bucket_is_written_by_several_tasks(spark, sf0001, tmp_path):
+    small = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.maxPartitionBytes": "2k",
+        "spark.sql.files.openCostInBytes": "0",
+    }
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        table = fs.stream_upsert(spark, fs._feed_path(sf0001), str(tmp_path / "up"), buckets=1)
+    finally:
+        for name in small:
+            spark.conf.unset(name)
+    assert len(list((tmp_path / "up/table/bucket=0").glob("*.parquet"))) > 1
+    assert table.count() == table.select("sale_id").distinct().count() > 0
