@@ -76,7 +76,7 @@ def publish_datasets(publisher: Publisher, sales: DataFrame, feed: DataFrame, as
     spark, folder = sales.sparkSession, publisher.new_folder()
 
     def stored(name: str, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
+        rows.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
     stored("feed", feed)
